@@ -232,3 +232,12 @@ def severity_training_job(spark: SparkSession, data_dir: str, root: str | None =
            M.round_half_even(acc, 4), M.round_half_even(M.weighted_f1_of(cells), 4))
     return spark.createDataFrame([row], "model string, train_rows bigint, test_rows bigint, accuracy double, f1_weighted double")
 
+
+
+def path_shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact path-dependent attributions of the boosted model's margins for every test row."""
+    from crashscope.operators.explain import path_attributions
+
+    model = packed_model(spark, data_dir)
+    test = split_with_key(spark, data_dir).where(F.col("split") == "test")
+    return path_attributions(test, model, FEATURE_COLUMNS)
