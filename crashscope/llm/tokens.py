@@ -27,8 +27,9 @@ class WordEncoder:
     """Encodes texts by looking up their words.
 
     The tokenizers in use never join characters over the border between a non-space character and a
-    space or line break, so a text's ids are those of its pieces between such borders. `remembered`
-    bounds the pieces kept in memory; beyond it the encoder starts afresh.
+    space or line break, so a text's ids are those of its pieces between such borders. Where a tokenizer
+    ignores case and white space, pieces are words with A-Z as a-z. `remembered` bounds the pieces kept
+    in memory; beyond it the encoder starts afresh.
     """
 
     def __init__(self, path: str, remembered: int = 1_000_000) -> None:
@@ -37,8 +38,11 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        ids = [found.ids for found in self.tokenizer.encode_batch([" THE\n\tEnd\r\x0b ", "the\x0cend"], add_special_tokens=False)]
+        self.folds = ids[0] == ids[1]
+        self.closing = CLOSING.encode() if self.folds else CLOSING
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | bytes, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -47,21 +51,23 @@ class WordEncoder:
             self.known.clear()
         known = self.known
         new = {piece for pieces in split for piece in pieces if piece not in known}
-        stems = {piece: stem for piece in new if (stem := piece.rstrip(CLOSING)) != piece and stem[-1:].isalpha()}
+        stems = {piece: stem for piece in new if (stem := piece.rstrip(self.closing)) != piece and stem[-1:].isalpha()}
         parts = {part for piece, stem in stems.items() for part in (stem, piece[len(stem) :])}
         self._learn([piece for piece in new | parts if piece not in known and piece not in stems])
         for piece, stem in stems.items():
             known[piece] = known[stem] + known[piece[len(stem) :]]
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
+    def _pieces(self, text: str) -> list[str] | list[bytes]:
+        if self.folds:
+            return text.encode().lower().split()
         if SPACES_MEET.search(text):
             return PIECE.findall(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
-    def _learn(self, pieces: list[str]) -> None:
-        ids = [found.ids for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _learn(self, pieces: list[str] | list[bytes]) -> None:
+        texts = [piece.decode() for piece in pieces] if self.folds else pieces
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         data, start = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes(), 0
         for piece, found in zip(pieces, ids):
             end = start + 4 * len(found)
