@@ -4,8 +4,9 @@ No link is lost and no group is expanded into all its pairs:
 
 1. A document with more than a fifth of its shingles found nowhere else can't link. Counting only
    shingles in a fixed share of the hash range proves this for most documents (`_rare_counts`).
-2. The rest collapse to one representative for each distinct set. Sets that link share one of their
-   first shingles in hash order, which groups the representatives into families.
+2. The rest collapse to one representative for each distinct set, and the same proof is tried again
+   among the representatives: a shingle that only copies of one text hold now counts as rare. Sets that
+   link share one of their first shingles in hash order, which groups what remains into families.
 3. A family is cut into size bands and these into blocks. A tile compares two blocks of compatible
    sizes: bit counts of hashed bitmaps bound each overlap from above, and what remains is intersected
    exactly. A tile returns only the links that connect its members.
@@ -14,7 +15,7 @@ No link is lost and no group is expanded into all its pairs:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -73,11 +74,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     takes part in no link and has no component.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = stored(_rare_counts(texts), "shingle-counts")
+    counted = stored(_rare_counts(texts, lambda batch: shingle_sets(batch["text"].tolist())), "shingle-counts")
     able = counted.where("able").select("doc_id").distinct()
     sets = stored(texts.join(able, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, digest binary, n long, shingles binary"), "shingle-sets")
     distinct = sets.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
     distinct = stored(distinct.select("id", "n", "shingles"), "distinct-sets")
+    read_sets = lambda batch: [np.frombuffer(x, np.uint64) for x in batch["shingles"]]
+    unlike_others = _rare_counts(distinct.withColumnRenamed("id", "doc_id"), read_sets).where("not able").select(F.col("doc_id").alias("id"))
+    distinct = stored(distinct.join(unlike_others, "id", "left_anti"), "linkable-sets")
     links = _links(distinct, _families(distinct))
     copies = sets.join(sets.groupBy("digest").agg(F.min("doc_id").alias("low")), "digest").select(F.col("doc_id").alias("high"), "low")
     groups = smallest_reached(links.select("high", "low").union(copies.where("high != low")))
@@ -87,20 +91,20 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     )
 
 
-def _rare_counts(texts: DataFrame) -> DataFrame:
-    """doc_id, n (shingles) and able: whether the document may have links.
+def _rare_counts(rows: DataFrame, sets_of: Callable[[pd.DataFrame], list[np.ndarray]]) -> DataFrame:
+    """doc_id, n (shingles) and able: whether the row may have links. `sets_of` gives the sets of a batch of rows.
 
     Shingles travel in arrays, one for each hash tile and group of documents; a tile sends back the
     owners of those shingles that it has seen once.
     """
-    tiles = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, len(batch), TRAVEL):
                 part = batch.iloc[start : start + TRAVEL]
-                sets = shingle_sets(part["text"].tolist())
+                sets = sets_of(part)
                 sizes = np.array([len(x) for x in sets], np.int64)
                 shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype="<u2"), sizes)
                 counted = shingles < np.uint64(int(COUNTED * 2**64))
@@ -110,16 +114,15 @@ def _rare_counts(texts: DataFrame) -> DataFrame:
                 ends = np.cumsum(np.bincount(tile, minlength=tiles))
                 shingles, owners = shingles[order].tobytes(), owners[order].tobytes()
                 begins = np.concatenate([[0], ends[:-1]]).tolist()
-                rows = pd.DataFrame({
+                out = pd.DataFrame({
                     "tile": np.arange(tiles, dtype=np.int32), "bunch": group,
                     "shingles": [shingles[8 * a : 8 * b] for a, b in zip(begins, ends.tolist())],
                     "owners": [owners[2 * a : 2 * b] for a, b in zip(begins, ends.tolist())], "ids": None, "sizes": None,
                 })
                 at = group % tiles
-                rows["ids"] = rows["ids"].astype(object)
-                rows.at[at, "ids"] = [None if pd.isna(x) else int(x) for x in part["doc_id"].array]
-                rows.at[at, "sizes"] = sizes
-                yield rows
+                out.at[at, "ids"] = [None if pd.isna(x) else int(x) for x in part["doc_id"].array]
+                out.at[at, "sizes"] = sizes
+                yield out
                 group += 1
 
     def once(part: pd.DataFrame) -> pd.DataFrame:
@@ -140,7 +143,7 @@ def _rare_counts(texts: DataFrame) -> DataFrame:
         ids = pd.array([None if pd.isna(x) else int(x) for x in own["ids"]], dtype="Int64")
         return pd.DataFrame({"doc_id": ids, "n": sizes, "able": (5 * rare <= sizes) & (sizes > 0)})
 
-    dealt = texts.mapInPandas(deal, "tile int, bunch long, shingles binary, owners binary, ids array<long>, sizes array<long>")
+    dealt = rows.mapInPandas(deal, "tile int, bunch long, shingles binary, owners binary, ids array<long>, sizes array<long>")
     seen = dealt.groupBy("tile").applyInPandas(once, "bunch long, rare binary, ids array<long>, sizes array<long>")
     return seen.groupBy("bunch").applyInPandas(total, "doc_id long, n long, able boolean")
 
