@@ -2,8 +2,9 @@
 
 No link is lost and no group is expanded into all its pairs:
 
-1. A document with more than a fifth of its shingles found nowhere else can't link. Counting only
-   shingles in a fixed share of the hash range proves this for most documents (`_rare_counts`).
+1. Linked documents have similar sizes. A document with more than a fifth of its shingles found in no
+   other document of about its size can't link. Counting only shingles in a fixed share of the hash
+   range proves this for most documents (`_rare_counts`).
 2. The rest collapse to one representative for each distinct set, and the same proof is tried again
    among the representatives: a shingle that only copies of one text hold now counts as rare. Sets that
    link share one of their first shingles in hash order, which groups what remains into families.
@@ -28,8 +29,12 @@ from crashscope.llm.shared import stored
 SHINGLE = 5
 #: Share of the hash range whose shingles are counted to rule documents out.
 COUNTED = 0.3
+#: Sizes of linked sets differ by less than this factor, so they lie in one size band or in neighbouring ones.
+BAND = 1.2500001
 #: Shingles in one block of a tile.
 BLOCK_SHINGLES = 250_000
+#: Most shingles that the driver lists as common. The list only orders the work; results don't depend on it.
+MOST_COMMON = 50_000
 #: Documents whose shingle counts travel together.
 TRAVEL = 4096
 
@@ -94,8 +99,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 def _rare_counts(rows: DataFrame, sets_of: Callable[[pd.DataFrame], list[np.ndarray]]) -> DataFrame:
     """doc_id, n (shingles) and able: whether the row may have links. `sets_of` gives the sets of a batch of rows.
 
-    Shingles travel in arrays, one for each hash tile and group of documents; a tile sends back the
-    owners of those shingles that it has seen once.
+    Shingles travel in arrays, one for each hash tile and group of documents, with their set's size band
+    in the last byte. A tile sends back the owners of those that it has not seen in a similar band.
     """
     tiles = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -107,9 +112,11 @@ def _rare_counts(rows: DataFrame, sets_of: Callable[[pd.DataFrame], list[np.ndar
                 sets = sets_of(part)
                 sizes = np.array([len(x) for x in sets], np.int64)
                 shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype="<u2"), sizes)
+                bands = np.repeat((np.log(np.maximum(sizes, 1)) / math.log(BAND)).astype(np.uint64), sizes)
                 counted = shingles < np.uint64(int(COUNTED * 2**64))
-                shingles, owners = shingles[counted], owners[counted]
+                shingles, owners = shingles[counted] >> np.uint64(8), owners[counted]
                 tile = (shingles % np.uint64(tiles)).astype(np.int32)
+                shingles = shingles << np.uint64(8) | bands[counted]
                 order = np.argsort(tile, kind="stable")
                 ends = np.cumsum(np.bincount(tile, minlength=tiles))
                 shingles, owners = shingles[order].tobytes(), owners[order].tobytes()
@@ -128,9 +135,10 @@ def _rare_counts(rows: DataFrame, sets_of: Callable[[pd.DataFrame], list[np.ndar
     def once(part: pd.DataFrame) -> pd.DataFrame:
         shingles = np.concatenate([np.frombuffer(x, np.uint64) for x in part["shingles"]])
         order = np.argsort(shingles)
-        edge = np.concatenate([[True], np.diff(shingles[order]) != 0, [True]]) if len(shingles) else np.zeros(1, bool)
-        single = np.zeros(len(shingles), bool)
-        single[order] = edge[:-1] & edge[1:]
+        low, high = shingles[order[:-1]], shingles[order[1:]]
+        alike = (low >> np.uint64(8) == high >> np.uint64(8)) & (high - low <= 1)
+        single = np.ones(len(shingles), bool)
+        single[order[:-1][alike]] = single[order[1:][alike]] = False
         ends = np.cumsum([len(x) // 8 for x in part["shingles"]]).tolist()
         owners = [np.frombuffer(x, "<u2") for x in part["owners"]]
         rare = [own[single[end - len(own) : end]].tobytes() for own, end in zip(owners, ends)]
@@ -158,25 +166,40 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _families(distinct: DataFrame) -> DataFrame:
     """id and family: sets that link are always in one family, which its smallest id names.
 
-    Two sets that share four fifths of their shingles share one of the first fifth, plus one, of each.
+    Under any fixed order of all shingles, two sets that share four fifths of their shingles share one of
+    the first fifth, plus one, of each. The order here is by hash, with the most common shingles last:
+    else a sentence that many documents hold would join all of them. Only sets in one size band or in
+    neighbouring ones are brought together.
     """
 
-    def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            first = [np.frombuffer(x, np.int64)[: n // 5 + 1] for x, n in zip(batch["shingles"], batch["n"])]
-            if first:
-                yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), [len(x) for x in first]), "shingle": np.concatenate(first)})
-
-    keys = stored(distinct.mapInPandas(first_shingles, "id long, shingle long"), "first-shingles")
-    lowest = keys.groupBy("shingle").agg(F.min("id").alias("low"), F.count("*").alias("sharing")).where("sharing > 1").drop("sharing")
-    links = keys.join(lowest, "shingle").where("id != low").select(F.col("id").alias("high"), "low").distinct()
+    def first_shingles(share: int, common: np.ndarray) -> DataFrame:
+        def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = []
+                for data, n in zip(batch["shingles"], batch["n"]):
+                    shingles = np.frombuffer(data, np.int64)
+                    late = np.isin(shingles, common)
+                    found.append(np.concatenate([shingles[~late], shingles[late]])[: n * share // 5 + 1])
+                if found:
+                    rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
+                    yield pd.DataFrame({"id": batch["id"].to_numpy()[rows], "n": batch["n"].to_numpy()[rows], "shingle": np.concatenate(found)})
+
+        return distinct.mapInPandas(first, "id long, n long, shingle long")
+
+    shared = first_shingles(2, np.zeros(0, np.int64)).groupBy("shingle").agg(F.count("*").alias("sharing"))
+    common = shared.where(F.col("sharing") > 20).orderBy(F.desc("sharing"), "shingle").limit(MOST_COMMON).select("shingle").collect()
+    keys = first_shingles(1, np.sort(np.array([row.shingle for row in common], np.int64)))
+    band = F.floor(F.log("n") / math.log(BAND))
+    keys = stored(keys.select("id", F.explode(F.array(F.xxhash64("shingle", band), F.xxhash64("shingle", band + 1))).alias("key")), "first-shingles")
+    lowest = keys.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("sharing")).where("sharing > 1").drop("sharing")
+    links = keys.join(lowest, "key").where("id != low").select(F.col("id").alias("high"), "low").distinct()
     reached = smallest_reached(links)
     return reached.select(F.col("high").alias("id"), F.col("low").alias("family")).union(reached.select("low", "low").distinct())
 
 
 def _links(distinct: DataFrame, families: DataFrame) -> DataFrame:
     """Links (high, low) that connect all similar sets, found tile by tile."""
-    band = F.floor(F.log("n") / math.log(1.2500001)).cast("int")
+    band = F.floor(F.log("n") / math.log(BAND)).cast("int")
     members = stored(distinct.join(families, "id").withColumn("band", band), "families")
     bands = members.groupBy("family", "band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     beside = bands.alias("own")

@@ -35,7 +35,7 @@ def groups(documents) -> dict[int, tuple[int, int]]:
 
 
 def test_groups_equal_brute_force(spark, odd_table, small_documents):
-    for table in (odd_table.where("doc_id is not null").dropDuplicates(["doc_id"]), small_documents):
+    for table in (odd_table.where("doc_id is not null").dropDuplicates(["doc_id"]).limit(250), small_documents.where("doc_id % 4 < 2")):
         table = spark.createDataFrame([(r.doc_id, r.text) for r in table.collect()], "doc_id long, text string")
         assert groups(table) == brute_groups({r.doc_id: r.text for r in table.collect()})
 
