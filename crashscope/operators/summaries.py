@@ -36,7 +36,7 @@ def shares(df: DataFrame, key: str, pct: bool, digits: int | None, out: str) ->
     """Count and share of each non-null value of `key`, ranked by count descending, ties by value."""
     counted = counts_by(df, [key], "accidents")
     total = F.sum("accidents").over(Window.partitionBy())
-    share = F.col("accidents") / total * (100.0 if pct else 1.0)
+    share = F.col("accidents") * (100.0 if pct else 1.0) / total
     ranked = counted.withColumn("_share", share)
     w = Window.orderBy(F.desc("accidents"), F.asc(key))
     value = F.bround("_share", digits) if digits is not None else F.col("_share")

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "crashscope.output.dir"
+OUTPUT_DIR_CONF = "spark.crashscope.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "crashscope", **conf: str) -> SparkSession:
@@ -40,7 +40,7 @@ def build_session(master: str | None = None, app_name: str = "crashscope", **con
 def output_root(spark: SparkSession) -> str:
     """Folder that holds written result tables.
 
-    `crashscope.output.dir` when set, else the session's warehouse folder.
+    `spark.crashscope.output.dir` when set, else the session's warehouse folder.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:

@@ -1,8 +1,7 @@
 """Parsing delivered CSV files that arrive as (file_name, line_no, line) rows.
 
 Each line is split on commas outside double quotes (doubled inner quotes
-unescaped) by a small Arrow-batched helper; then, as Spark expressions,
-fields map to record columns through each file's own header (joined by
+unescaped). Fields map to record columns through each file's own header (joined by
 file name, so column order may differ between files), and each number or
 flag field is checked before it is cast. Invalid lines go to quarantine
 with a reason; valid lines become typed accident records.
@@ -10,34 +9,25 @@ with a reason; valid lines become typed accident records.
 
 from __future__ import annotations
 
-import csv
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from crashscope.operators.slices import maybe_broadcast
 from crashscope.schema import ACCIDENT_COLUMNS, ACCIDENT_TYPES, CSV_HEADER_NAMES, MISSING_TOKENS
 
 DOUBLE_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 INT_TEXT = r"^[+-]?\d+$"
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def split_csv_line(lines: pd.Series) -> pd.Series:
-    """Fields of each CSV line: commas outside double quotes separate, doubled quotes unescape.
+def split_csv_line(line: Column) -> Column:
+    """Fields of a CSV line: commas outside double quotes separate, doubled quotes unescape.
 
-    A small Arrow-batched helper around Python's csv reader; every other step
-    of parsing and validation is a Spark expression.
+    Between quote marks, every other stretch lies outside quotes. Commas there become line breaks, which
+    a line never contains, and the line is split on those.
     """
-    def one(line):
-        if line is None:
-            return None
-        rows = list(csv.reader([line], quotechar='"', doublequote=True, strict=False))
-        return rows[0] if rows else [""]
-
-    return lines.map(one)
+    stretches = F.transform(F.split(line, '"', -1), lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(","), F.lit("\n"))).otherwise(s))
+    quoted = lambda f: (F.length(f) > 1) & f.startswith('"') & f.endswith('"')
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(F.split(F.array_join(stretches, '"'), "\n", -1), lambda f: F.when(quoted(f), inner(f)).otherwise(f))
 
 
 def with_fields(df: DataFrame, line: str, out: str) -> DataFrame:
@@ -79,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     field text per record column in record order (missing tokens already null).
     """
     data = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    h = maybe_broadcast(headers(lines))
+    h = headers(lines)
     j = with_fields(data.join(h, "file_name").select("file_name", "line_no", "width", "positions", "line"), "line", "fields")
     missing = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     kinds = F.array(*[F.lit(ACCIDENT_TYPES[c]) for c in ACCIDENT_COLUMNS])
@@ -91,15 +81,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     vals = F.transform(picked, lambda v: F.when(~F.array_contains(missing, v), v))
     j = j.select("file_name", "line_no", "_ok", vals.alias("vals"))
 
-    def wrong(i):
-        v, k = F.col("vals")[i], kinds[i]
+    def wrong(field):
+        v, k = field["v"], field["k"]
         return v.isNotNull() & (
             ((k == "double") & ~v.rlike(DOUBLE_TEXT))
             | ((k == "int") & (~v.rlike(INT_TEXT) | v.try_cast("int").isNull()))
             | ((k == "boolean") & ~v.isin("True", "False"))
         )
 
-    bad = F.exists(F.sequence(F.lit(0), F.lit(len(ACCIDENT_COLUMNS) - 1)), wrong)
+    bad = F.exists(F.zip_with("vals", kinds, lambda v, k: F.struct(v.alias("v"), k.alias("k"))), wrong)
     reason = F.when(~F.col("_ok"), "field_count").when(bad, "bad_value")
     return j.select("file_name", "line_no", reason.alias("reason"), "vals")
 

@@ -45,7 +45,7 @@ def spark():
             "spark.default.parallelism": "8",
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "crashscope.output.dir": os.path.join(scratch, "out"),
+            "spark.crashscope.output.dir": os.path.join(scratch, "out"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
