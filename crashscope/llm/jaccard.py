@@ -37,6 +37,8 @@ BLOCK_SHINGLES = 250_000
 MOST_COMMON = 50_000
 #: Documents whose shingle counts travel together.
 TRAVEL = 4096
+#: Links that a task reduces together.
+STAR_LINKS = 2_000_000
 
 
 class WordHashes(dict):
@@ -261,19 +263,47 @@ def connect(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
 def smallest_reached(links: DataFrame) -> DataFrame:
     """(high, low): for every id in `links` but the smallest of its component, that smallest id.
 
-    Alternates two steps until nothing changes: each id's larger neighbours, then its smaller ones, are
-    linked to the smallest id that it sees. The number of steps grows with the logarithm of the ids.
+    Each task first reduces the links that it reads to stars around their smallest ids. While stars still
+    touch each other, two steps bring them together: each id's larger neighbours, then its smaller ones,
+    are linked to the smallest id that it sees. The number of rounds grows with the logarithm of the ids.
     """
-    state, links = None, stored(links.where("high != low").select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")).distinct(), "links")
+    links = stored(links.where("high != low").select("high", "low").distinct(), "links")
     while True:
-        seen = links.union(links.select(F.col("low"), F.col("high"))).toDF("at", "near")
+        tasks = links.count() // STAR_LINKS + 1
+        links = stored(links.coalesce(tasks).mapInPandas(_stars, "high long, low long").distinct(), "stars")
+        ends = links.select(F.col("high").alias("id"), F.lit(1).alias("led")).union(links.select("low", F.lit(0)))
+        touching = ends.groupBy("id").agg(F.sum("led").alias("leaders"), F.min("led").alias("least"))
+        if touching.where("leaders > 1 or leaders = 1 and least = 0").isEmpty():
+            return links
+        seen = links.union(links.select("low", "high")).toDF("at", "near")
         least = seen.groupBy("at").agg(F.least(F.min("near"), F.first("at")).alias("least"))
-        large = seen.where("near > at").join(least, "at").select(F.col("near").alias("high"), F.col("least").alias("low")).distinct()
-        large = stored(large, "links")
+        large = stored(seen.where("near > at").join(least, "at").select(F.col("near").alias("high"), F.col("least").alias("low")).distinct(), "links")
         least = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(least, "high").select(F.explode(F.array(F.struct(F.col("low").alias("high"), F.col("least").alias("low")), F.struct("high", F.col("least").alias("low")))).alias("s"))
         links = stored(small.select("s.high", "s.low").where("high != low").distinct(), "links")
-        new = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if new == state:
-            return links
-        state = new
+
+
+def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links that connect the same ids, each to the smallest one; at most about STAR_LINKS are held at once."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= STAR_LINKS:
+            yield stars(pd.concat(held))
+            held = []
+    if held:
+        yield stars(pd.concat(held))
+
+
+def stars(links: pd.DataFrame) -> pd.DataFrame:
+    """Every linked id but the smallest of its component (high), with that smallest id (low)."""
+    ids, ends = np.unique(links[["high", "low"]].to_numpy(), return_inverse=True)
+    one, other = ends.reshape(-1, 2).T
+    least = np.arange(len(ids))
+    while (apart := least[one] != least[other]).any():
+        a, b = least[one[apart]], least[other[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (nearer := least[least] != least).any():
+            least[nearer] = least[least[nearer]]
+    led = least != np.arange(len(ids))
+    return pd.DataFrame({"high": ids[led], "low": ids[least[led]]})

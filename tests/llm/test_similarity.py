@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
+from crashscope.llm import jaccard
 from crashscope.llm.jaccard import similar_groups
 from crashscope.llm.vector_search import top_inner_products
 
@@ -52,6 +53,17 @@ def test_chains_of_edited_copies(spark):
     assert groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == brute_groups(texts)
 
 
+def test_long_chains_reach_their_smallest_id(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "STAR_LINKS", 50)  # many tasks, so that stars of different tasks touch
+    ids = np.random.default_rng(2).permutation(400).tolist()
+    chains = [ids[:250], ids[250:398], ids[398:]]
+    links = [(max(a, b), min(a, b)) for chain in chains for a, b in zip(chain, chain[1:])]
+    table = spark.createDataFrame(links + links[:9] + [(5, 5)], "high long, low long").repartition(8)
+    found = sorted((r.high, r.low) for r in jaccard.smallest_reached(table).collect())
+    assert found == sorted((i, min(chain)) for chain in chains for i in chain if i != min(chain))
+    assert jaccard.smallest_reached(table.limit(0)).count() == 0
+
+
 def test_groups_of_odd_rows(odd_documents, no_documents):
     rows = [(r.doc_id, r.n_shingles, r.component_id) for r in similar_groups(odd_documents).collect()]
     found = {i: (n, c) for i, n, c in rows}
