@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from crashscope.operators import boosting as B
 from crashscope.operators import metrics as M
+from crashscope.operators.explain import path_attributions
 from crashscope.operators.modelprep import apply_scaling, feature_matrix as build_matrix
 from crashscope.operators.modelprep import scaling_stats, stratified_split as split_rows
 from crashscope.plans.cleaning import enriched
@@ -191,8 +193,6 @@ def logloss_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gain_importance_of(nodes: DataFrame, top: int = 15) -> DataFrame:
-    from pyspark.sql import Window
-
     per = nodes.where(F.col("feature").isNotNull()).groupBy("feature").agg(
         F.avg("gain").alias("mean_gain"), F.count(F.lit(1)).alias("splits")
     )
@@ -210,9 +210,12 @@ def boosted_test_predictions(spark: SparkSession, data_dir: str, split: DataFram
     return B.predict(split.where(F.col("split") == "test"), model, FEATURE_COLUMNS)
 
 
-def severity_training_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Features, split, boosted trees, test predictions and metrics; every piece is written."""
-    split = split_with_key(spark, data_dir)
+def severity_training_job(spark: SparkSession, data_dir: str, root: str | None = None, matrix: DataFrame | None = None) -> DataFrame:
+    """Features, split, boosted trees, test predictions and metrics; every piece is written.
+
+    `matrix` is the keyed feature matrix, where a job has it already.
+    """
+    split = split_rows(matrix, seed=SEED) if matrix is not None else split_with_key(spark, data_dir)
     write_table(split, "severity_split", root)
     split = read_written(spark, "severity_split", root)
     nodes = boosted_model(spark, data_dir, split=split)
@@ -233,11 +236,64 @@ def severity_training_job(spark: SparkSession, data_dir: str, root: str | None =
     return spark.createDataFrame([row], "model string, train_rows bigint, test_rows bigint, accuracy double, f1_weighted double")
 
 
-
 def path_shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact path-dependent attributions of the boosted model's margins for every test row."""
-    from crashscope.operators.explain import path_attributions
-
     model = packed_model(spark, data_dir)
     test = split_with_key(spark, data_dir).where(F.col("split") == "test")
     return path_attributions(test, model, FEATURE_COLUMNS)
+
+
+def background_attributions(test: DataFrame, model: B.PackedModel, background_rows: int = 100) -> DataFrame:
+    """Attributions of every test row against `background_rows` of them, which a seeded hash of the key chooses."""
+    chosen = test.orderBy(F.xxhash64(F.lit(SEED), "row_key"), "row_key").limit(background_rows).select(*FEATURE_COLUMNS).collect()
+    return path_attributions(test, model, FEATURE_COLUMNS, background=np.array(chosen, dtype=np.float64))
+
+
+def interventional_shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to the boosted model's margins, compared with 100 background accidents."""
+    model = packed_model(spark, data_dir)
+    return background_attributions(split_with_key(spark, data_dir).where(F.col("split") == "test"), model)
+
+
+def global_importance_of(attributions: DataFrame, top: int = 15) -> DataFrame:
+    """Mean absolute attribution per class of the `top` features with the largest sum over classes."""
+    per = attributions.groupBy("feature", "class").agg(F.avg(F.abs("shap_value")).alias("mean_abs"))
+    total = F.round(F.sum("mean_abs").over(Window.partitionBy("feature")), 12)  # the order of summing leaves no trace
+    rank = F.dense_rank().over(Window.orderBy(F.desc("total"), "feature")).cast("int")
+    return per.withColumn("total", total).select(rank.alias("rank"), "feature", "class", "mean_abs").where(F.col("rank") <= top)
+
+
+def global_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that move the boosted model most, with their mean effect on each class."""
+    return global_importance_of(interventional_shap_attributions(spark, data_dir))
+
+
+def attribution_bands_of(attributions: DataFrame, top: int = 15, bands: int = 5) -> DataFrame:
+    """Spread of the attributions of the `top` features in up to `bands` bands of near equal row counts.
+
+    Bands run from low to high feature values. Equal values share a band, so a flag has at most two.
+    """
+    cuts = attributions.where(F.col("class") == 0).groupBy("feature").agg(
+        F.percentile_approx("feature_value", [i / bands for i in range(1, bands)]).alias("cuts")
+    )
+    ranked = global_importance_of(attributions, top).select("feature", "rank").distinct()
+    placed = attributions.join(F.broadcast(cuts.join(ranked, "feature")), "feature")
+    band = F.size(F.array_distinct(F.filter("cuts", lambda cut: cut < F.col("feature_value")))) + 1
+    quartiles = F.percentile_approx("shap_value", [0.25, 0.5, 0.75])
+    return (
+        placed.groupBy("rank", "feature", "class", band.alias("band"))
+        .agg(
+            F.count("*").alias("rows"), F.min("feature_value").alias("lowest_value"), F.max("feature_value").alias("highest_value"),
+            F.min("shap_value").alias("min_shap"), quartiles.alias("q"), F.max("shap_value").alias("max_shap"),
+        )
+        .select(
+            "rank", "feature", "class", "band", "rows", "lowest_value", "highest_value", "min_shap",
+            F.col("q")[0].alias("q1_shap"), F.col("q")[1].alias("median_shap"), F.col("q")[2].alias("q3_shap"), "max_shap",
+        )
+    )
+
+
+def attribution_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether low or high values of the most telling features push towards each severity."""
+    write_table(interventional_shap_attributions(spark, data_dir), "attributions_by_row")
+    return attribution_bands_of(read_written(spark, "attributions_by_row"))

@@ -117,11 +117,15 @@ def top_places(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
 TOP_PLACES_SQL = _top_sql("place", 15)
 
 
-def day_night_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = S.shares(enriched(spark, data_dir), "sunrise_sunset", pct=False, digits=None, out="share")
+def day_night_share_of(df: DataFrame) -> DataFrame:
+    s = S.shares(df, "sunrise_sunset", pct=False, digits=None, out="share")
     return s.select("rank", "sunrise_sunset", "accidents", "share")
 
 
+def day_night_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return day_night_share_of(enriched(spark, data_dir))
+
+
 DAY_NIGHT_SHARE_SQL = W + """
 , c AS (SELECT sunrise_sunset, count(*) AS accidents FROM enriched WHERE sunrise_sunset IS NOT NULL GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY accidents DESC, sunrise_sunset) AS INTEGER) AS rank,

@@ -1,4 +1,4 @@
-"""Path-dependent attributions equal brute-force Shapley values on a small tree."""
+"""Attributions equal brute-force Shapley values on a small tree."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import numpy as np
 
 from crashscope.operators import boosting as B
 from crashscope.operators import explain as X
+from crashscope.plans.models import attribution_bands_of, global_importance_of
 
 
 def _node(node, feature=None, threshold=None, left=None, right=None, value=None, cover=1.0):
@@ -16,14 +17,18 @@ def _node(node, feature=None, threshold=None, left=None, right=None, value=None,
             "right": right, "leaf_value": value, "gain": 1.0 if feature else None, "cover": cover}
 
 
-def test_path_shap_equals_brute_force():
-    # A made-up depth-2 tree over three features, one tested twice on a path.
+def _small_model():
+    """A made-up depth-2 tree over three features, one tested twice on a path."""
     rows = [
         _node(0, "a", 0.5, 1, 2, cover=10.0), _node(1, "b", 1.5, 3, 4, cover=6.0), _node(2, "a", 2.0, 5, 6, cover=4.0),
         _node(3, value=1.0, cover=2.0), _node(4, value=-2.0, cover=4.0), _node(5, value=3.0, cover=1.0),
         _node(6, value=0.5, cover=3.0),
     ]
-    model = B.pack(rows, ["a", "b", "c"])
+    return B.pack(rows, ["a", "b", "c"])
+
+
+def test_path_shap_equals_brute_force():
+    model = _small_model()
     _, _, feat, thr, left, right, val, cov = model.trees[0]
 
     def value(x, s, node=0):
@@ -47,3 +52,39 @@ def test_path_shap_equals_brute_force():
         assert phi[r, 0, 2] == 0.0
     assert X.check_additivity(x, model) < 1e-12
     assert abs(base[0] - value(x[0], set())) < 1e-12
+
+
+def test_attributions_against_background_rows_equal_brute_force():
+    model, draw = _small_model(), np.random.default_rng(4)
+    x, background = draw.uniform(0, 3, size=(20, 3)), draw.uniform(0, 3, size=(9, 3))
+
+    def value(row, known):
+        return B.margins(model, np.where([j in known for j in range(3)], row, background))[:, 0].mean()
+
+    phi, base = X.path_shap(x, model, X.prepared_against(model, background))
+    for r, row in enumerate(x):
+        for i in range(3):
+            want = sum(
+                math.factorial(k) * math.factorial(2 - k) / 6 * (value(row, {*s, i}) - value(row, set(s)))
+                for k in range(3) for s in itertools.combinations([j for j in range(3) if j != i], k)
+            )
+            assert abs(want - phi[r, 0, i]) < 1e-12
+    assert np.allclose(base[0] + phi[:, 0].sum(axis=1), B.margins(model, x)[:, 0])
+    assert abs(base[0] - B.margins(model, background)[:, 0].mean()) < 1e-12
+
+
+def test_importance_and_value_bands(spark):
+    rows = [
+        (key, k, feature, value, sign * (k + 1) * weight)
+        for key, sign in enumerate((1.0, -1.0, 1.0, -1.0))
+        for k in (0, 1)
+        for feature, value, weight in (("a", float(key), 2.0), ("b", float(key % 2), 5.0), ("c", 7.0, 0.0), ("d", 1.0, 2.0))
+    ]
+    table = spark.createDataFrame(rows, "row_key long, class int, feature string, feature_value double, shap_value double")
+    found = {(r.rank, r.feature, r["class"]): r.mean_abs for r in global_importance_of(table, top=3).collect()}
+    assert found == {(1, "b", 0): 5.0, (1, "b", 1): 10.0, (2, "a", 0): 2.0, (2, "a", 1): 4.0, (3, "d", 0): 2.0, (3, "d", 1): 4.0}
+    bands = {(r.feature, r["class"], r.band): (r.rows, r.lowest_value, r.highest_value, r.min_shap, r.max_shap) for r in attribution_bands_of(table, top=2, bands=2).collect()}
+    assert bands == {
+        ("a", 0, 1): (2, 0.0, 1.0, -2.0, 2.0), ("a", 0, 2): (2, 2.0, 3.0, -2.0, 2.0), ("a", 1, 1): (2, 0.0, 1.0, -4.0, 4.0), ("a", 1, 2): (2, 2.0, 3.0, -4.0, 4.0),
+        ("b", 0, 1): (2, 0.0, 0.0, 5.0, 5.0), ("b", 0, 2): (2, 1.0, 1.0, -5.0, -5.0), ("b", 1, 1): (2, 0.0, 0.0, 10.0, 10.0), ("b", 1, 2): (2, 1.0, 1.0, -10.0, -10.0),
+    }
