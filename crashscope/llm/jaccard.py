@@ -37,6 +37,8 @@ BLOCK_SHINGLES = 250_000
 MOST_COMMON = 50_000
 #: Documents whose shingle counts travel together.
 TRAVEL = 4096
+#: Bits of the bitmap that tells which ids are worth a further look: 8 MB, whatever the number of ids.
+ID_BITS = 1 << 26
 #: Links that a task reduces together.
 STAR_LINKS = 2_000_000
 
@@ -82,13 +84,13 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     counted = stored(_rare_counts(texts, lambda batch: shingle_sets(batch["text"].tolist())), "shingle-counts")
-    able = counted.where("able").select("doc_id").distinct()
-    sets = stored(texts.join(able, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, digest binary, n long, shingles binary"), "shingle-sets")
+    able = _likely_among(texts.where("doc_id is not null"), counted.where("able").select("doc_id"))
+    sets = stored(able.mapInPandas(_sets, "doc_id long, digest binary, n long, shingles binary").where("n > 0"), "shingle-sets")
     distinct = sets.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    distinct = stored(distinct.select("id", "n", "shingles"), "distinct-sets")
+    distinct = stored(distinct.select(F.col("id").alias("doc_id"), "n", "shingles"), "distinct-sets")
     read_sets = lambda batch: [np.frombuffer(x, np.uint64) for x in batch["shingles"]]
-    unlike_others = _rare_counts(distinct.withColumnRenamed("id", "doc_id"), read_sets).where("not able").select(F.col("doc_id").alias("id"))
-    distinct = stored(distinct.join(unlike_others, "id", "left_anti"), "linkable-sets")
+    able = _rare_counts(distinct, read_sets).where("able").select("doc_id")
+    distinct = stored(_likely_among(distinct, able).withColumnRenamed("doc_id", "id"), "linkable-sets")
     links = _links(distinct, _families(distinct))
     copies = sets.join(sets.groupBy("digest").agg(F.min("doc_id").alias("low")), "digest").select(F.col("doc_id").alias("high"), "low")
     groups = smallest_reached(links.select("high", "low").union(copies.where("high != low")))
@@ -158,6 +160,20 @@ def _rare_counts(rows: DataFrame, sets_of: Callable[[pd.DataFrame], list[np.ndar
     return seen.groupBy("bunch").applyInPandas(total, "doc_id long, n long, able boolean")
 
 
+def _likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in `ids`, and few others, without moving any of `rows`.
+
+    A row that slips through costs time only: sets are compared exactly later. The more ids there are to
+    a bit, the more rows slip through.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    blocks = ids.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("block"))
+    bits = blocks.agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits"))
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (place % 32768 / 8 + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    met = rows.join(F.broadcast(bits), F.shiftright(place, 15) == F.col("block"))
+    return met.where(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1).select(rows.columns)
+
+
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [x.tobytes() for x in shingle_sets(batch["text"].tolist())]
@@ -180,7 +196,7 @@ def _families(distinct: DataFrame) -> DataFrame:
                 found = []
                 for data, n in zip(batch["shingles"], batch["n"]):
                     shingles = np.frombuffer(data, np.int64)
-                    late = np.isin(shingles, common)
+                    late = common[np.searchsorted(common, shingles)] == shingles
                     found.append(np.concatenate([shingles[~late], shingles[late]])[: n * share // 5 + 1])
                 if found:
                     rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
@@ -188,9 +204,10 @@ def _families(distinct: DataFrame) -> DataFrame:
 
         return distinct.mapInPandas(first, "id long, n long, shingle long")
 
-    shared = first_shingles(2, np.zeros(0, np.int64)).groupBy("shingle").agg(F.count("*").alias("sharing"))
+    last = np.array([np.iinfo(np.int64).max])  # ends each list of common shingles, so that every search finds a place
+    shared = first_shingles(2, last).groupBy("shingle").agg(F.count("*").alias("sharing"))
     common = shared.where(F.col("sharing") > 20).orderBy(F.desc("sharing"), "shingle").limit(MOST_COMMON).select("shingle").collect()
-    keys = first_shingles(1, np.sort(np.array([row.shingle for row in common], np.int64)))
+    keys = first_shingles(1, np.append(np.sort(np.array([row.shingle for row in common], np.int64)), last))
     band = F.floor(F.log("n") / math.log(BAND))
     keys = stored(keys.select("id", F.explode(F.array(F.xxhash64("shingle", band), F.xxhash64("shingle", band + 1))).alias("key")), "first-shingles")
     lowest = keys.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("sharing")).where("sharing > 1").drop("sharing")
@@ -202,7 +219,7 @@ def _families(distinct: DataFrame) -> DataFrame:
 def _links(distinct: DataFrame, families: DataFrame) -> DataFrame:
     """Links (high, low) that connect all similar sets, found tile by tile."""
     band = F.floor(F.log("n") / math.log(BAND)).cast("int")
-    members = stored(distinct.join(families, "id").withColumn("band", band), "families")
+    members = stored(distinct.select("id", "n").join(families, "id").withColumn("band", band), "families")
     bands = members.groupBy("family", "band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     beside = bands.alias("own")
     for name, step in (("below", -1), ("above", 1)):
@@ -211,17 +228,22 @@ def _links(distinct: DataFrame, families: DataFrame) -> DataFrame:
     beside = beside.select("own.family", "own.band", "own.blocks", "below", "above")
     mine = F.pmod(F.xxhash64("id"), F.col("blocks"))
     tile = lambda low, high, i, j: F.struct(F.col("family"), low.alias("low"), high.alias("high"), i.cast("long").alias("i"), j.cast("long").alias("j"))
-    each = lambda n, make: F.transform(F.sequence(F.lit(1).cast("long"), F.greatest(F.coalesce(n, F.lit(0)), F.lit(1)).cast("long")), lambda j: make(j - 1))
+    up_to = lambda n: F.sequence(F.lit(0).cast("long"), F.greatest(F.coalesce(n, F.lit(1)), F.lit(1)).cast("long") - 1)
+    each = lambda n, make: F.transform(up_to(n), make)
     here = F.col("band")
+    # A tile of two blocks also compares the members of each, so a block needs a tile of its own only if it has no partner.
+    no_partner = (F.col("blocks") == 1) & F.col("above").isNull() & F.col("below").isNull()
     tiles = F.concat(
-        each(F.col("blocks"), lambda j: tile(here, here, F.least(mine, j), F.greatest(mine, j))),
+        F.transform(F.filter(up_to(F.col("blocks")), lambda j: (j != mine) | no_partner), lambda j: tile(here, here, F.least(mine, j), F.greatest(mine, j))),
         F.when(F.col("above") > 0, each(F.col("above"), lambda j: tile(here, here + 1, mine, j))).otherwise(F.array()),
         F.when(F.col("below") > 0, each(F.col("below"), lambda j: tile(here - 1, here, j, mine))).otherwise(F.array()),
     )
     load = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     buckets = max(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), load // BLOCK_SHINGLES)
-    placed = members.join(beside, ["family", "band"]).withColumn("tile", F.explode(tiles))
-    placed = placed.select(F.xxhash64("tile").alias("tile"), "id", "n", "shingles").withColumn("bucket", F.pmod("tile", F.lit(buckets)))
+    placed = members.join(beside, ["family", "band"]).withColumn("tile", F.explode(tiles)).select(F.xxhash64("tile").alias("tile"), "id")
+    placed = stored(placed, "tiles")
+    filled = placed.groupBy("tile").agg(F.count("*").alias("members")).where("members > 1").select("tile")
+    placed = distinct.join(placed.join(filled, "tile"), "id").withColumn("bucket", F.pmod("tile", F.lit(buckets)))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         found = [pair for _, rows in part.groupby("tile") if len(rows) > 1 for pair in connect(rows["id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in rows["shingles"]])]

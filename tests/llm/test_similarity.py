@@ -8,6 +8,8 @@ from itertools import combinations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from crashscope.llm import jaccard
 from crashscope.llm.jaccard import similar_groups
 from crashscope.llm.vector_search import top_inner_products
@@ -87,3 +89,12 @@ def test_vector_search_equals_brute_force(spark):
         assert [found[q][k] for k in range(1, 6)] == [(-s, i) for s, i in best]
     assert set(found) == set(range(0, 360, 50))
     assert top_inner_products(table.limit(0), "vec_id % 50 = 0").count() == 0
+
+
+def test_likely_ids_lose_none_and_let_few_others_pass(spark):
+    rows = spark.range(-5000, 5000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    wanted = rows.where("doc_id % 7 = 0").select("doc_id")
+    found = {row.doc_id for row in jaccard._likely_among(rows, wanted).collect()}
+    exact = {i for i in range(-5000, 5000) if i % 7 == 0}
+    assert exact <= found and len(found - exact) < 20
+    assert jaccard._likely_among(rows, wanted.limit(0)).isEmpty()
