@@ -66,7 +66,7 @@ def enriched(spark: SparkSession, data_dir: str, bbox: bool = False) -> DataFram
 def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five stored records, unchanged, numbered 1-5 in stored order."""
     df = read_accidents_in_stored_order(spark, data_dir)
-    first = df.orderBy("_file_path", "_row_index").limit(5)
+    first = df.where("_row_index < 5").orderBy("_file_path", "_row_index").limit(5)
     w = Window.orderBy("_file_path", "_row_index")
     return first.select(F.row_number().over(w).cast("int").alias("position"), *ACCIDENT_COLUMNS)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -143,14 +142,12 @@ def random_forest_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_predictions(split_with_key(spark, data_dir))
 
 
-def _fingerprint(data_dir: str, params: B.BoostParams, bbox: bool) -> str:
-    path = table_path(data_dir, "accidents")
-    try:
-        st = os.stat(path)
-        stamp = f"{st.st_size}:{st.st_mtime_ns}"
-    except OSError:
-        stamp = "remote"
-    text = f"{os.path.abspath(path)}|{stamp}|{params}|{bbox}"
+def _fingerprint(spark: SparkSession, data_dir: str, params: B.BoostParams, bbox: bool) -> str:
+    """Changes with the settings and with the names, sizes and times of the accident table's files."""
+    files = spark.read.parquet(table_path(data_dir, "accidents"))
+    files = files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    stamp = files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
+    text = f"{stamp}|{params}|{bbox}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -158,7 +155,7 @@ def boosted_model(spark: SparkSession, data_dir: str, params: B.BoostParams | No
                   bbox: bool = False, split: DataFrame | None = None) -> DataFrame:
     """The boosted node table for these inputs: read back if saved, else trained on the split's training rows and saved."""
     params = params or B.BoostParams()
-    name = f"boosted_trees_model_{_fingerprint(data_dir, params, bbox)}"
+    name = f"boosted_trees_model_{_fingerprint(spark, data_dir, params, bbox)}"
     try:
         return read_written(spark, name)
     except AnalysisException:

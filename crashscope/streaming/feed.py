@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,15 +64,20 @@ RECORD_SCHEMA = ", ".join(
 )
 
 
-def _source(source: str) -> tuple[str, str | None]:
-    """A file stream reads a folder: a single file becomes its folder plus a name filter."""
-    if source.endswith(".parquet") and not os.path.isdir(source):
-        return os.path.dirname(source), os.path.basename(source)
+def _source(spark: SparkSession, source: str, schema) -> tuple[str, str | None]:
+    """A file stream reads a folder: a single file becomes its folder plus a name filter.
+
+    Spark lists the files, so this also works for storage that only Spark reads.
+    """
+    if source.endswith(".parquet"):
+        files = spark.read.schema(schema).parquet(source).inputFiles()
+        if len(files) == 1 and unquote(files[0]).split("/")[-2:] == source.split("/")[-2:]:
+            return os.path.dirname(source), os.path.basename(source)
     return source, None
 
 
 def parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    folder, name = _source(source)
+    folder, name = _source(spark, source, schema)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if name:
         reader = reader.option("pathGlobFilter", name)
