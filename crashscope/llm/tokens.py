@@ -28,8 +28,9 @@ class WordEncoder:
 
     The tokenizers in use never join characters over the border between a non-space character and a
     space or line break, so a text's ids are those of its pieces between such borders. Where a tokenizer
-    ignores case and white space, pieces are words with A-Z as a-z. `remembered` bounds the pieces kept
-    in memory; beyond it the encoder starts afresh.
+    ignores case and white space, pieces are words with A-Z as a-z. Added tokens such as <|endoftext|>
+    have ids of their own and divide a text before anything else happens to it. `remembered` bounds the
+    pieces kept in memory; beyond it the encoder starts afresh.
     """
 
     def __init__(self, path: str, remembered: int = 1_000_000) -> None:
@@ -37,12 +38,14 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = True  # a piece in lower case may look like an added token that the text doesn't hold
+        self.added = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.dividers = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
         ids = [found.ids for found in self.tokenizer.encode_batch([" THE\n\tEnd\r\x0b ", "the\x0cend"], add_special_tokens=False)]
         self.folds = ids[0] == ids[1]
         self.closing = CLOSING.encode() if self.folds else CLOSING
         self.remembered = remembered
-        self.known: dict[str | bytes, bytes] = {}
+        self.known: dict[str | bytes | int, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -50,6 +53,7 @@ class WordEncoder:
         if len(self.known) > self.remembered:
             self.known.clear()
         known = self.known
+        known.update((number, np.uint32(number).astype("<u4").tobytes()) for number in self.added.values())
         new = {piece for pieces in split for piece in pieces if piece not in known}
         stems = {piece: stem for piece in new if (stem := piece.rstrip(self.closing)) != piece and stem[-1:].isalpha()}
         parts = {part for piece, stem in stems.items() for part in (stem, piece[len(stem) :])}
@@ -58,7 +62,14 @@ class WordEncoder:
             known[piece] = known[stem] + known[piece[len(stem) :]]
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
-    def _pieces(self, text: str) -> list[str] | list[bytes]:
+    def _pieces(self, text: str) -> list[str | bytes | int]:
+        """The text's pieces in order, with the ids of added tokens between them."""
+        parts = self.dividers.split(text)
+        if len(parts) == 1:
+            return self._words(text)
+        return [piece for n, part in enumerate(parts) for piece in ([self.added[part]] if n % 2 else self._words(part))]
+
+    def _words(self, text: str) -> list[str] | list[bytes]:
         if self.folds:
             return text.encode().lower().split()
         if SPACES_MEET.search(text):

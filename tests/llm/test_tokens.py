@@ -18,11 +18,13 @@ from crashscope.llm.tokens import encoder
 BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 
 
+#: Texts are made up of these: letters, marks and spaces that tokenizers treat apart, and added tokens in both cases.
+PARTS = [*"aZé́'.,#|1 \n\t\r\x1c  \x00ßΣ<>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+
+
 @lru_cache
 def whole_text_tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def plain_ids(path: str, text: str | None) -> list[int]:
@@ -31,12 +33,19 @@ def plain_ids(path: str, text: str | None) -> list[int]:
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 @settings(max_examples=150, deadline=None)
-@given(text=st.text(alphabet=st.sampled_from(list("aZé́'.,#|1 \n\t\r\x1c  \x00ßΣ<>")), max_size=40))
+@given(text=st.lists(st.sampled_from(PARTS), max_size=40).map("".join))
 def test_word_lookup_equals_whole_text_encoding(path, text):
     found = encoder(path).encode([text, text])
     assert np.frombuffer(found[0], "<u4").tolist() == plain_ids(path, text)[:-1] and found[0] == found[1]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_added_tokens_keep_their_ids(path):
+    text = "end <|endoftext|> next<|endoftext|>"
+    ids = np.frombuffer(encoder(path).encode([text])[0], "<u4").tolist()
+    assert ids == plain_ids(path, text)[:-1] and ids.count(whole_text_tokenizer(path).token_to_id("<|endoftext|>")) == 2
+
+
 def test_token_files_round_trip(odd_documents, odd_rows, no_documents):
     found = read_token_files(write_token_files(odd_documents, BYTES, block_tokens=5000)).collect()
     order = sorted(odd_rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
