@@ -1,7 +1,8 @@
 """Find personal data by weak supervision, with DataFrame functions only.
 
-Patterns propose spans. Three labelers vote on each: its form, a gazetteer of known beginnings, endings
-and names, and the words before it. Expectation-maximisation over the counts of vote combinations
+Patterns propose spans; names are also proposed by the gazetteer and by phrases that introduce a person.
+Three labelers vote on each span: its form, a gazetteer of known beginnings, endings and names, and the
+words before it. Expectation-maximisation over the counts of vote combinations
 estimates how reliable each labeler is and how likely each combination marks personal data. A logistic
 regression learns from these estimates and decides on the spans that no strict form settles.
 """
@@ -40,6 +41,14 @@ class Kind:
     context: str
 
 
+TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Madame|Monsieur|Señor|Señora)(?!\p{L})"
+GIVEN = r"(?:James|Mary|John|Anna|Peter|Paul|Maria|Michael|Thomas|Laura|Sofia|Carlos|Juan|Pierre|Marie|Hans|Julia|David|Sarah|Daniel)(?!\p{L})"
+NAME = r"\p{Lu}[\p{L}'-]++"
+#: Up to two names after the first, with an initial or particles before them.
+MORE_NAMES = rf"(?:\x20(?:\p{{Lu}}\.\x20)?(?:(?:van|von|de|del|della|der|den|la|di|da)\x20){{0,2}}{NAME}){{0,2}}"
+#: What stands right before a person's name.
+INTRODUCES = r"(?<=(?<!\p{L})(?i:name(?: is|:)?|named|called|dear|born|patient|client|lieber?|ch[eè]re?|estimad[oa]|heiße|llamo|appelle):?\x20)"
+
 #: Kinds whose valid form alone settles that a span is personal data.
 BASE = {
     "email": Kind(
@@ -64,13 +73,15 @@ OPEN = {
         r"^\(?(?:20[1-9]|21[2-9]|30[1-9]|31[0-9]|40[1-9]|41[0-9]|50[1-9]|51[0-9]|60[1-9]|61[0-9]|70[1-9]|71[2-9]|80[1-9]|81[0-9])", r"phone|tel|call|mobile|ssn|social security|passport|account|konto|compte|cuenta",
     ),
     "person": Kind(
-        r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Madame|Monsieur|Señor|Señora)\b\.?\x20\p{Lu}[\p{L}'-]++(?:\x20\p{Lu}[\p{L}'-]++)?", lambda v: v.rlike(r"\x20\p{Lu}[\p{L}'-]+\x20\p{Lu}"),
-        r"\b(?:James|Mary|John|Anna|Peter|Paul|Maria|Michael|Thomas|Laura|Sofia|Carlos|Juan|Pierre|Marie|Hans|Julia|David|Sarah|Daniel)\b", r"name|dear|born|patient|client|liebe|cher|estimad",
+        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}_])(?:{TITLE}\.?\x20{NAME}|{GIVEN}(?:-{NAME})?|{INTRODUCES}{NAME}){MORE_NAMES}", lambda v: v.rlike(rf"^{TITLE}|\x20{NAME}$"),
+        rf"(?<!\p{{L}}){GIVEN}", r"name|call|dear|born|patient|client|liebe|ch[eè]r|estimad|heiße|llamo|appelle",
     ),
 }
 BASE_KINDS, KINDS = tuple(BASE), (*BASE, *OPEN)
 #: Words before a span that speak against personal data.
 AGAINST = r"isbn|version|order|invoice|page|serial|\$|€|£"
+#: Votes that each labeler is credited with beforehand: wrong, none and right.
+BELIEF = {-1: 1.0, 0: 4.0, 1: 8.0}
 SPAN = "struct<begin:bigint,kind:int,end:bigint,form:int,known:int,context:int>"
 
 
@@ -157,17 +168,19 @@ def estimate_truth(counted: list[tuple[tuple[int, ...], int]], rounds: int = 50)
     """Chance that each vote combination marks a true span, by expectation-maximisation.
 
     Labelers err independently; each has its own chances of voting 1, 0 or -1 on true and on false spans.
+    Votes are taken to be right more often than wrong until enough spans show otherwise (`BELIEF`), so that
+    a handful of spans can be judged too.
     """
     truth = {pattern: 1 / (1 + math.exp(-2 * sum(pattern))) for pattern, _ in counted}
     for _ in range(rounds):
         mass = [1.0, 1.0]
-        votes = [[dict.fromkeys((-1, 0, 1), 1.0) for _ in counted[0][0]] for _ in range(2)]
+        votes = [[{vote: BELIEF[vote * sign] for vote in (-1, 0, 1)} for _ in counted[0][0]] for sign in (-1, 1)]
         for pattern, n in counted:
             for side, p in enumerate((1 - truth[pattern], truth[pattern])):
                 mass[side] += n * p
                 for labeler, vote in enumerate(pattern):
                     votes[side][labeler][vote] += n * p
         for pattern in truth:
-            log = [math.log(mass[side]) + sum(math.log(votes[side][k][v] / (mass[side] + 2)) for k, v in enumerate(pattern)) for side in (0, 1)]
+            log = [math.log(mass[side]) + sum(math.log(votes[side][k][v] / (mass[side] - 1 + sum(BELIEF.values()))) for k, v in enumerate(pattern)) for side in (0, 1)]
             truth[pattern] = 1 / (1 + math.exp(max(-700.0, min(700.0, log[0] - log[1]))))
     return truth
