@@ -25,10 +25,18 @@ SENSITIVE = {
     "token": 0.9, "apikey": 1.0, "auth": 0.7, "private": 0.6, "access": 0.4, "key": 0.5, "salt": 0.5, "cert": 0.4, "dsn": 0.6,
 }
 
+#: What a string without digits counts, compared with one that has some.
+SPELLED = 0.65
+
 STRING = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')"""
-#: A name, an assignment sign, and a value: strings joined by +, or a bare word.
+#: A type as annotations write it: a name, perhaps with parameters in brackets.
+TYPE = r"(?:&(?:'\w++[ \t]++)?)?[A-Za-z_][\w.]*+(?:\[(?:[^\[\]=\n]++|\[[^\[\]=\n]*+\])*+\]|<(?:[^<>=\n]++|<[^<>=\n]*+>)*+>)?+\??+"
+#: Letters before a string that say how to read it, as in b"..." or rf"...".
+PREFIX = r"""(?:(?:u8|[A-Za-z]{1,2}|[@$]{1,2})(?=["']))?+"""
+#: A name, perhaps its type, an assignment sign, and a value: strings joined by +, or a bare word.
 ASSIGNMENT = re.compile(
-    rf"""(?<![\w.\-])(?P<name>[A-Za-z_][\w.\-]*+)["'\]]*+[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+(?P<value>{STRING}(?:[ \t]*+\+[ \t]*+{STRING})*+|[^\s"',;()\[\]{{}}]++)"""
+    rf"""(?<![\w.\-])(?P<name>[A-Za-z_][\w.\-]*+)["'\]]*+[ \t]*+(?::[ \t]*+(?P<type>{TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*+)[ \t]*+(?==(?![=>])))?+"""
+    rf"""(?::=|=>|=(?!=)|:(?!:))[ \t]*+{PREFIX}(?P<value>{STRING}(?:[ \t]*+\+[ \t]*+{PREFIX}{STRING})*+|[^\s"',;()\[\]{{}}]++)"""
 )
 PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -66,8 +74,9 @@ def sensitive_literals(text: str) -> list[tuple[int, int, float]]:
     """(begin, end, score) of each literal that an assignment gives to a name.
 
     A bare word that is a name assigned earlier stands for that name's literal, so a literal is scored by
-    every name it reaches. The score is the weight of the most telling part of those names times how
-    random the literal looks; plain words, numbers and short values score low.
+    every name it reaches, and by its type, since some types are made for secrets. The score is the weight
+    of the most telling part of those names times how random the literal looks; bare words without digits,
+    numbers and short values score low.
     """
     constants: dict[str, tuple[int, int]] = {}
     names: dict[tuple[int, int], set[str]] = {}
@@ -75,19 +84,27 @@ def sensitive_literals(text: str) -> list[tuple[int, int, float]]:
         name, value, span = match["name"], match["value"], match.span("value")
         span = constants.get(value, span) if value[0] not in "\"'" else span
         constants[name] = span
-        names.setdefault(span, set()).add(name)
+        names.setdefault(span, set()).update({name, match["type"] or name})
     out = []
     for (begin, end), reached in names.items():
         weight = max(SENSITIVE.get(part.lower(), 0.0) for name in reached for part in (*PART.findall(name), name.replace("_", "")))
         if weight:
-            out.append((begin, end, weight * randomness("".join(re.findall(r"[^\s\"'+]+", text[begin:end])))))
+            out.append((begin, end, weight * randomness(text[begin:end])))
     return out
 
 
 def randomness(literal: str) -> float:
-    """0 to 1: entropy per character against a random key's, for values of 8 characters or more with digits."""
-    if len(literal) < 8 or not any(c.isdigit() for c in literal) or literal.isdigit():
+    """0 to 1: entropy per character against a random key's, for values of 8 characters or more.
+
+    Without digits, only strings count, and for less: a name has to be strongly sensitive to make up for it.
+    Sentences that speak of a secret, such as prompts for a password, count as 0.
+    """
+    value = "".join(re.findall(r"[^\s\"'+]+", literal))
+    if len(value) < 8 or value.isdigit():
+        return 0.0
+    spelled = not any(c.isdigit() for c in value)
+    if spelled and (literal[0] not in "\"'" or " " in literal and any(part.lower() in SENSITIVE for part in PART.findall(literal))):
         return 0.0
-    counts = Counter(literal).values()
-    entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts)
-    return min(1.0, entropy / min(3.5, math.log2(len(literal)) * 0.9))
+    counts = Counter(value).values()
+    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts)
+    return (SPELLED if spelled else 1.0) * min(1.0, entropy / min(3.5, math.log2(len(value)) * 0.9))
