@@ -91,16 +91,16 @@ def _block(part: int, number: int, ids: list, texts: list[bytes], vocabulary: in
     })
 
 
-def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = 5, at_least: int = 16, new_rules: int = 8192):
+def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int, at_least: int = 16, new_rules: int = 8192):
     """Replace frequent neighbours by nonterminals, round by round, until no pair is frequent.
 
-    A round replaces its most frequent pairs together, from left to right where they overlap. Pairs
-    never span two documents. Returns symbols, the documents' ends among them, rules and spans.
+    A round replaces its most frequent pairs together, from left to right where they overlap, so each
+    round shortens the sequence. Pairs never span two documents. Returns symbols, the documents' ends among them, rules and spans.
     """
     symbols, last = tokens.astype("<u4"), np.zeros(len(tokens), bool)
     last[ends - 1] = True
     rules, spans = np.zeros((0, 2), "<u4"), np.ones(0, "<u4")
-    for _ in range(rounds):
+    while True:
         pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         ordered = np.sort(pair[~last[:-1]])
         edges = np.flatnonzero(np.diff(ordered, prepend=ordered[:1] + np.uint64(1)))

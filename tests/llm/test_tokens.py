@@ -71,6 +71,17 @@ def test_grammar_gives_random_access():
             assert (token_range(symbols[a:b], rules, spans, 50, start, stop) == document[start:stop]).all()
 
 
+def test_grammar_folds_long_passages_whole():
+    draw = np.random.default_rng(1)
+    passage = draw.integers(0, 30_000, 1024).astype("<u4")
+    tokens, ends = np.tile(passage, 40), np.arange(1, 41) * 1024
+    symbols, cuts, rules, spans = compress(tokens, ends, 30_000)
+    assert spans.max() > 32 and (expand(symbols, rules, 30_000) == tokens).all()
+    inside = np.setdiff1d(np.arange(len(symbols) - 1), cuts - 1)
+    counts = np.unique(np.stack([symbols[inside], symbols[inside + 1]]), axis=1, return_counts=True)[1]
+    assert counts.max(initial=0) < 16
+
+
 def check_packed(rows, texts: list[tuple]) -> None:
     sequences, documents = defaultdict(list), defaultdict(list)
     for row in rows:
