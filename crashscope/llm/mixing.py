@@ -17,14 +17,14 @@ WEIGHTS = (5, 2, 1)
 
 
 def fair_queue(
-    documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = 3, ranges: int = 1024, seed: int = 17
+    documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = 3, ranges: int = 1024, seed: int = 17, carried: Sequence[str] = ()
 ) -> DataFrame:
     """Each document's place in its source's queue and the words that the mix takes of it.
 
     Sources, ordered by code point with null last, take the weights in turn and share a budget of all
     words. A source gives at most `most_repeats` times its size; what it can't give is shared by weight
     among the others. Columns: doc_id, source, size, source_size, target (the source's), queued (words
-    of the source ahead of the document) and taken (repeats counted).
+    of the source ahead of the document), taken (repeats counted), and those of `documents` named in `carried`.
 
     The queue order is a seeded hash of doc_id, so reruns agree. It is cut into `ranges` hash ranges a
     source, whose totals give each range its start; a source with a third of all rows is spread over
@@ -34,7 +34,7 @@ def fair_queue(
     sized = stored(
         documents.select(
             "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), F.col("doc_id")).alias("ticket"),
+            F.xxhash64(F.lit(seed), F.col("doc_id")).alias("ticket"), *carried,
         ),
         "mix-sizes",
     ).withColumn("range", F.floor(F.col("ticket") / F.lit(2.0**64 / ranges)).cast("int"))
@@ -44,13 +44,13 @@ def fair_queue(
     placed = starts.join(source_targets(parts, weights, most_repeats), starts["source"].eqNullSafe(F.col("name"))).drop("name")
     placed = placed.select(F.col("source").alias("s"), F.col("range").alias("r"), "start", "source_size", "target")
     queue = sized.join(placed, sized["source"].eqNullSafe(placed["s"]) & (sized["range"] == placed["r"]))
-    before = Window.partitionBy("source", "range").orderBy("ticket", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("source", "range").orderBy("ticket", "doc_id", "size", *carried).rowsBetween(Window.unboundedPreceding, -1)
     queue = queue.withColumn("queued", F.col("start") + F.coalesce(F.sum("size").over(before), F.lit(0)))
     taken = sum(
         (F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - F.col("queued") - n * F.col("source_size"))) for n in range(most_repeats)),
         F.lit(0),
     )
-    return queue.select("doc_id", "source", "size", "source_size", "target", "queued", taken.cast("long").alias("taken"))
+    return queue.select("doc_id", "source", "size", "source_size", "target", "queued", taken.cast("long").alias("taken"), *carried)
 
 
 def source_targets(parts: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = 3) -> DataFrame:
@@ -76,11 +76,13 @@ def source_targets(parts: DataFrame, weights: Sequence[float] = WEIGHTS, most_re
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = 3) -> DataFrame:
     """The mix itself: whole rows of `documents`, repeated as taken, sorted by virtual finish time.
 
-    The document at which a source meets its target is kept if at least half of it is taken.
+    The document at which a source meets its target is kept if at least half of it is taken. Rows are
+    numbered, so each is repeated as its own place in the queue says, whatever its id.
     """
-    queue = fair_queue(documents, weights, most_repeats).where("size > 0")
+    rows = stored(documents.withColumn("mix_row", F.monotonically_increasing_id()), "mix-rows")
+    queue = fair_queue(rows, weights, most_repeats, carried=["mix_row"]).where("size > 0")
     copies = queue.withColumn("copies", F.round(F.col("taken") / F.col("size")).cast("int")).where("copies > 0")
-    plan = copies.groupBy(F.col("doc_id").alias("id")).agg(*[F.max(c).alias(f"mix_{c}") for c in ("source_size", "target", "queued", "size", "copies")])
-    repeated = documents.join(plan, documents["doc_id"].eqNullSafe(plan["id"])).withColumn("mix_copy", F.explode(F.sequence(F.lit(0), F.col("mix_copies") - 1)))
+    plan = copies.select("mix_row", *[F.col(c).alias(f"mix_{c}") for c in ("source_size", "target", "queued", "size", "copies")])
+    repeated = rows.join(plan, "mix_row").withColumn("mix_copy", F.explode(F.sequence(F.lit(0), F.col("mix_copies") - 1)))
     finish = (F.col("mix_copy") * F.col("mix_source_size") + F.col("mix_queued") + F.col("mix_size")) / F.col("mix_target")
-    return repeated.withColumn("mix_finish", finish).orderBy("mix_finish", "doc_id").select(*[documents[c] for c in documents.columns])
+    return repeated.withColumn("mix_finish", finish).orderBy("mix_finish", "doc_id").select(*documents.columns)

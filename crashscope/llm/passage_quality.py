@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from crashscope.llm.shared import labelled_texts
@@ -30,6 +31,19 @@ def score_quality(documents: DataFrame, labels: DataFrame, fit_documents: int =
     return texts.mapInPandas(score, "doc_id long, score double")
 
 
+def keep_good(documents: DataFrame, labels: DataFrame, least_score: float = 0.5, fit_documents: int = 2000, passage: int = 800) -> DataFrame:
+    """The rows of `documents` whose own text scores `least_score` or more, by the model of `score_quality`."""
+    model = fit_passages([(encode_passages(text, passage), label) for text, label in labelled_texts(documents, labels, "quality", fit_documents)])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                scores = model.score([encode_passages(text or "", passage) for text in batch.column("text").to_pylist()])
+                yield batch.filter(pa.array(scores >= least_score))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def encode_passages(text: str, passage: int) -> np.ndarray:
     """One row of features a passage; a passage ends at the first space after `passage` characters."""
     starts, end = [0], text.find(" ", passage)

@@ -92,25 +92,31 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.9) -> DataFr
     spans of the base kinds are returned; other kinds are added where the classifier gives `least_score`
     or more and no base span overlaps. A null or empty text has no spans.
     """
+    ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _search(ids, ["doc_id"], least_score).select("doc_id", F.col("found_spans").alias("spans"))
+
+
+def _search(documents: DataFrame, kept: list[str], least_score: float = 0.9) -> DataFrame:
+    """The columns `kept` of every row, and found_spans: the spans of its text."""
     text = F.coalesce("text", F.lit(""))
     proposed = F.concat(*[_proposed(text, number, kind) for number, kind in enumerate((*BASE.values(), *OPEN.values()))])
-    voted = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), proposed.alias("proposed")), "personal-votes")
-    score = _span_classifier(voted.select(F.explode("proposed").alias("s")).groupBy("s.kind", "s.form", "s.known", "s.context").agg(F.count("*").alias("n")))
-    base = F.filter("proposed", lambda s: (s["kind"] < len(BASE)) & (s["form"] > 0))
+    voted = stored(documents.select(*kept, proposed.alias("proposed_spans")), "personal-votes")
+    score = _span_classifier(voted.select(F.explode("proposed_spans").alias("s")).groupBy("s.kind", "s.form", "s.known", "s.context").agg(F.count("*").alias("n")))
+    base = F.filter("proposed_spans", lambda s: (s["kind"] < len(BASE)) & (s["form"] > 0))
     free = lambda s: ~F.exists(base, lambda b: (b["begin"] < s["end"]) & (s["begin"] < b["end"]))
-    added = F.filter("proposed", lambda s: (s["kind"] >= len(BASE)) & (score(s) >= least_score) & free(s))
+    added = F.filter("proposed_spans", lambda s: (s["kind"] >= len(BASE)) & (score(s) >= least_score) & free(s))
     names = F.array(*map(F.lit, KINDS))
     spans = F.transform(F.array_sort(F.concat(base, added)), lambda s: F.struct(names[s["kind"]].alias("kind"), s["begin"].alias("begin"), s["end"].alias("end")))
-    return voted.select("doc_id", spans.alias("spans"))
+    return voted.select(*kept, spans.alias("found_spans"))
 
 
 def redact(documents: DataFrame) -> DataFrame:
     """`documents` with every span of personal data replaced by its kind in angle brackets; n_chars follows.
 
-    Spans that overlap are replaced together, under the first one's kind. Null texts stay null.
+    Spans that overlap are replaced together, under the first one's kind. Null texts stay null. Rows keep
+    their own spans, whatever their ids.
     """
-    found = find_personal_data(documents).groupBy("doc_id").agg(F.max("spans").alias("found_spans"))
-    joined = documents.join(found.withColumnRenamed("doc_id", "found_id"), documents["doc_id"].eqNullSafe(F.col("found_id")), "left")
+    found = _search(documents, documents.columns)
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
 
     def replace(state: Column, s: Column) -> Column:
@@ -121,7 +127,7 @@ def redact(documents: DataFrame) -> DataFrame:
 
     clean = F.aggregate("found_spans", start, replace, lambda s: F.concat(s["done"], F.substring(F.col("text"), (s["at"] + 1).cast("int"), F.length("text"))))
     text = F.when(F.size("found_spans") > 0, clean).otherwise(F.col("text"))
-    out = joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    out = found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return out.select(documents.columns)
 
 
