@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from bisect import bisect_right, insort
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapreplace
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,8 @@ def pack_documents(
     """Tokenize every text and lay it out in sequences whose lengths are powers of two up to `longest`.
 
     Each task packs the documents it reads, block by block, so no row moves and memory is bounded by
-    `block_tokens` and one document. Sequences are full: nothing is padded. Steps group sequences of one
-    length to `step_tokens` tokens each. `tokenizer` is the path of a tokenizer file on every worker.
+    `block_tokens` and one document. Sequences are full: nothing is padded. Steps group sequences to
+    at most `step_tokens` tokens, evenly, as `balance_steps` says. `tokenizer` is the path of a tokenizer file on every worker.
 
     One row per piece of a document: its place there (start, length), the document's token count with
     its end id, the place in its sequence, and token_ids as little-endian unsigned 32-bit integers.
@@ -53,12 +55,7 @@ def pack_documents(
 def lay_out(ids: list, texts: list[bytes], first: int, longest: int, step_tokens: int) -> pd.DataFrame:
     """The pieces of one block; sequences and steps are numbered from `first`."""
     pieces, lengths = pack([len(x) // 4 for x in texts], longest)
-    order = sorted(range(len(lengths)), key=lambda s: -lengths[s])
-    steps, room, step = [0] * len(lengths), 0, -1
-    for place, s in enumerate(order):
-        if room < lengths[s] or place and lengths[order[place - 1]] != lengths[s]:
-            step, room = step + 1, max(step_tokens, lengths[s])
-        steps[s], room = step, room - lengths[s]
+    steps = balance_steps(lengths, longest, step_tokens)
     rows = [
         (ids[d], start, length, len(texts[d]) // 4, first + s, offset, lengths[s], first + steps[s], texts[d][4 * start : 4 * (start + length)])
         for d, start, length, s, offset in pieces
@@ -67,6 +64,37 @@ def lay_out(ids: list, texts: list[bytes], first: int, longest: int, step_tokens
     return out.astype({"doc_id": "Int64"})
 
 
+def balance_steps(lengths: list[int], longest: int, step_tokens: int) -> list[int]:
+    """The step of each sequence, so that a block's steps hold similar numbers of tokens.
+
+    Sequences of one length share steps where they fill at least one. Lengths with fewer tokens go to
+    common steps, or to those of the shortest length that fills one if together they don't fill half a
+    step. Each group has as few steps as hold it; a sequence goes to the emptiest, longest first.
+    """
+    most = max(step_tokens // longest, 1) * longest
+    by_length, groups, few = defaultdict(list), [], []
+    for s, length in enumerate(lengths):
+        by_length[length].append(s)
+    for length in sorted(by_length, reverse=True):
+        if len(by_length[length]) * length >= most:
+            groups.append(by_length[length])
+        else:
+            few += by_length[length]
+    if groups and 2 * sum(lengths[s] for s in few) < most:
+        groups[-1] += few
+    elif few:
+        groups.append(few)
+    steps, first = [0] * len(lengths), 0
+    for group in groups:
+        number = -(-sum(lengths[s] for s in group) // most)
+        filled = [(0, first + i) for i in range(number)]
+        for s in sorted(group, key=lambda s: -lengths[s]):
+            tokens, steps[s] = filled[0]
+            heapreplace(filled, (tokens + lengths[s], steps[s]))
+        first += number
+    return steps
+
+
 def pack(sizes: list[int], longest: int) -> tuple[list[tuple[int, int, int, int, int]], list[int]]:
     """Pieces (document, start, length, sequence, offset) and the length of each sequence.
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from crashscope.llm.packing import pack, pack_documents
+from crashscope.llm.packing import balance_steps, pack, pack_documents
 from crashscope.llm.token_files import compress, expand, read_token_files, token_range, write_token_files
 from crashscope.llm.tokens import encoder
 
@@ -120,3 +120,14 @@ def test_every_id_is_packed_once(sizes):
         spans = sorted(covered[document])
         assert spans[0][0] == 0 and spans[-1][1] == size and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
     assert [used[s] for s in range(len(lengths))] == lengths and sum(lengths) == sum(sizes)
+
+
+@settings(max_examples=80, deadline=None)
+@given(counts=st.lists(st.integers(0, 150), min_size=13, max_size=13))
+def test_steps_are_balanced(counts):
+    lengths = [1 << tier for tier, n in enumerate(counts) for _ in range(n)]
+    tokens = defaultdict(int)
+    for length, step in zip(lengths, balance_steps(lengths, 4096, 65536), strict=True):
+        tokens[step] += length
+    assert sorted(tokens) == list(range(len(tokens))) and max(tokens.values(), default=0) <= 65536
+    assert len(tokens) < 2 or min(tokens.values()) >= 65536 // 2 - 4096
