@@ -34,7 +34,7 @@ from crashscope.schema import (
     NUMERIC_COLUMNS,
     TIME_TEXT_COLUMNS,
 )
-from crashscope.sources.sinks import read_written, write_table
+from crashscope.sources.sinks import stored
 from crashscope.sources.tables import read_accidents, read_accidents_in_stored_order
 
 TEXT_COLUMNS = [
@@ -221,9 +221,7 @@ WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL AND NOT isnan(start_lat) A
 def build_clean_table(spark: SparkSession, data_dir: str, name: str = "accidents_clean", root: str | None = None) -> DataFrame:
     """Clean the delivered records, report shapes, write the table and return it as written."""
     raw = read_accidents(spark, data_dir)
-    table = C.clean_accidents(raw)
-    write_table(table, name, root)
-    written = read_written(spark, name, root)
+    written = stored(C.clean_accidents(raw), name, root)
     print(
         f"cleaning: {raw.count()} rows x {len(raw.columns)} columns -> "
         f"{written.count()} rows x {len(written.columns)} columns"
@@ -241,10 +239,7 @@ CLEAN_TABLE_BUILD_SQL = CLEANED_TABLE_SQL
 def build_enriched_table(spark: SparkSession, data_dir: str, name: str = "accidents_enriched",
                          root: str | None = None) -> DataFrame:
     """Write the enriched table partitioned by year (so year filters prune files) and return it."""
-    table = enriched(spark, data_dir)
-    write_table(table, name, root, partition_by=["year"])
-    back = read_written(spark, name, root)
-    return back.select(*table.columns)
+    return stored(enriched(spark, data_dir), name, root, partition_by=["year"])
 
 
 def enriched_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 from crashscope.schema import ACCIDENT_COLUMNS
 from crashscope.session import output_root
 from crashscope.sources import csv_drop, merge
-from crashscope.sources.sinks import read_written, write_table
+from crashscope.sources.sinks import stored, write_table
 from crashscope.sources.tables import read_accidents, read_csv_lines, read_updates, table_path
 from crashscope.streaming import feed
 
@@ -42,18 +42,14 @@ def csv_drop_ingest(spark: SparkSession, data_dir: str, target: str | None = Non
     for p in problems:
         print(f"header of {p['file_name']}: unknown {list(p['unknown'])}, missing {list(p['missing'])}")
     write_table(csv_drop.quarantine(lines), "csv_quarantine")
-    records = csv_drop.typed_records(lines)
-    write_table(records, "csv_drop_records")
-    written = read_written(spark, "csv_drop_records")
+    written = stored(csv_drop.typed_records(lines), "csv_drop_records")
     append_new_records(written.select(*ACCIDENT_COLUMNS), target or f"{output_root(spark)}/accident_records")
     return written
 
 
 def accidents_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current record per id after all corrections; written in place of the earlier merged table."""
-    merged = merge.apply_updates(read_accidents(spark, data_dir), read_updates(spark, data_dir))
-    write_table(merged, "accidents_current")
-    return read_written(spark, "accidents_current")
+    """Current record per id after all corrections; written as the newest version of the merged table."""
+    return stored(merge.apply_updates(read_accidents(spark, data_dir), read_updates(spark, data_dir)), "accidents_current")
 
 
 def _stream_dir(spark: SparkSession, name: str, source: str) -> str:

@@ -24,7 +24,7 @@ from crashscope.plans.models import (
     split_with_key,
 )
 from crashscope.schema import FEATURE_COLUMNS, NUMERIC_COLUMNS
-from crashscope.sources.sinks import read_written, write_table
+from crashscope.sources.sinks import read_written, stored, write_table
 from crashscope.sources.tables import read_accidents
 
 
@@ -38,8 +38,7 @@ def notebook_analysis_job(spark: SparkSession, data_dir: str, root: str | None =
     raw = read_accidents(spark, data_dir)
     write_table(missing_profile(raw), "notebook_missing_profile", root)
     write_table(describe(raw, NUMERIC_COLUMNS), "notebook_describe", root)
-    write_table(split_with_key(spark, data_dir, bbox=True), "notebook_split", root)
-    split = read_written(spark, "notebook_split", root)
+    split = stored(split_with_key(spark, data_dir, bbox=True), "notebook_split", root)
     write_table(split_summary_of(split), "notebook_split_summary", root)
     preds = (
         logistic_predictions(split).select(F.lit("Logistic Regression").alias("model"), "label", "prediction")
@@ -49,17 +48,15 @@ def notebook_analysis_job(spark: SparkSession, data_dir: str, root: str | None =
             .select(F.lit("Boosted Trees").alias("model"), "label", "prediction")
         )
     )
-    write_table(preds, "notebook_predictions", root)
-    comparison = M.model_comparison(spark, read_written(spark, "notebook_predictions", root))
-    write_table(comparison, "model_comparison", root)
-    return read_written(spark, "model_comparison", root)
+    comparison = M.model_comparison(spark, stored(preds, "notebook_predictions", root))
+    return stored(comparison, "model_comparison", root)
 
 
 def analysis_batch_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean, summarise, map, model and explain all accidents; every result is written as a named table.
 
     The enriched table is written first, and the summaries and the model read it from there. It is also
-    what the job returns. Each run replaces the tables of the one before.
+    what the job returns. Each run adds a new version of every table.
     """
     table = build_enriched_table(spark, data_dir, root=root)
     summaries = {
@@ -84,6 +81,6 @@ def analysis_batch_job(spark: SparkSession, data_dir: str, root: str | None = No
     write_table(M.weighted_f1_table(spark, predictions), "weighted_f1", root)
     model = B.load_model(read_written(spark, "boosted_trees_severity", root), FEATURE_COLUMNS)
     test = read_written(spark, "severity_split", root).where(F.col("split") == "test")
-    write_table(background_attributions(test, model), "interventional_shap_attributions", root)
-    write_table(global_importance_of(read_written(spark, "interventional_shap_attributions", root)), "global_shap_importance", root)
+    attributions = stored(background_attributions(test, model), "interventional_shap_attributions", root)
+    write_table(global_importance_of(attributions), "global_shap_importance", root)
     return table

@@ -10,7 +10,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from crashscope.operators import boosting as B
 from crashscope.operators import metrics as M
@@ -19,7 +18,7 @@ from crashscope.operators.modelprep import apply_scaling, feature_matrix as buil
 from crashscope.operators.modelprep import scaling_stats, stratified_split as split_rows
 from crashscope.plans.cleaning import enriched
 from crashscope.schema import FEATURE_COLUMNS
-from crashscope.sources.sinks import read_written, write_table
+from crashscope.sources.sinks import read_written, saved_version, stored, write_table
 from crashscope.sources.tables import table_path
 
 SEED = 42
@@ -153,18 +152,17 @@ def _fingerprint(spark: SparkSession, data_dir: str, params: B.BoostParams, bbox
 
 def boosted_model(spark: SparkSession, data_dir: str, params: B.BoostParams | None = None,
                   bbox: bool = False, split: DataFrame | None = None) -> DataFrame:
-    """The boosted node table for these inputs: read back if saved, else trained on the split's training rows and saved."""
+    """The boosted node table for these inputs: read back if saved, else trained on the split's training rows and saved.
+
+    Equal inputs give equal trees, so jobs that train side by side may each save theirs, and any will do.
+    """
     params = params or B.BoostParams()
     name = f"boosted_trees_model_{_fingerprint(spark, data_dir, params, bbox)}"
-    try:
+    if saved_version(spark, name):
         return read_written(spark, name)
-    except AnalysisException:
-        pass
     split = split if split is not None else split_with_key(spark, data_dir, bbox)
     train = split.where(F.col("split") == "train")
-    nodes = B.train(train, FEATURE_COLUMNS, params)
-    write_table(nodes, name)
-    return read_written(spark, name)
+    return stored(B.train(train, FEATURE_COLUMNS, params), name)
 
 
 def boosted_trees_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,15 +211,12 @@ def severity_training_job(spark: SparkSession, data_dir: str, root: str | None =
     `matrix` is the keyed feature matrix, where a job has it already.
     """
     split = split_rows(matrix, seed=SEED) if matrix is not None else split_with_key(spark, data_dir)
-    write_table(split, "severity_split", root)
-    split = read_written(spark, "severity_split", root)
+    split = stored(split, "severity_split", root)
     nodes = boosted_model(spark, data_dir, split=split)
     write_table(nodes, "boosted_trees_severity", root)
     model = B.load_model(nodes, FEATURE_COLUMNS)
     test = split.where(F.col("split") == "test")
-    preds = B.predict(test, model, FEATURE_COLUMNS)
-    write_table(preds, "severity_test_predictions", root)
-    preds = read_written(spark, "severity_test_predictions", root)
+    preds = stored(B.predict(test, model, FEATURE_COLUMNS), "severity_test_predictions", root)
     write_table(M.classification_report(spark, preds), "classification_report", root)
     write_table(M.confusion_matrix(spark, preds), "confusion_matrix", root)
     write_table(B.logloss_by_round(test, model, FEATURE_COLUMNS), "logloss_per_round", root)
@@ -292,5 +287,4 @@ def attribution_bands_of(attributions: DataFrame, top: int = 15, bands: int = 5)
 
 def attribution_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether low or high values of the most telling features push towards each severity."""
-    write_table(interventional_shap_attributions(spark, data_dir), "attributions_by_row")
-    return attribution_bands_of(read_written(spark, "attributions_by_row"))
+    return attribution_bands_of(stored(interventional_shap_attributions(spark, data_dir), "attributions_by_row"))

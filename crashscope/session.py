@@ -51,8 +51,9 @@ def output_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder, taken from the session.
 
-    Uses the folder already set on the context, else `spark.checkpoint.dir`;
-    only when neither is set does it choose one under the output root.
+    Uses the folder already set on the context, else `spark.checkpoint.dir`. Only a local session may
+    go without: it then uses a folder under the output root. On a cluster that could be a disk that
+    other machines can't read, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage that the driver and all executors share")
         configured = os.path.join(output_root(spark), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -1,7 +1,15 @@
-"""Writing result tables: one named Parquet table per result, replaced on each run."""
+"""Writing result tables: one named Parquet table per result, kept in versions.
+
+Every run writes a new folder `<root>/<name>/version=v<time>-<random>`, which counts as soon as Spark has
+marked it complete. Jobs that write one table side by side therefore never touch each other's files, and
+a query that still reads the version before goes on reading it. Old versions are left for the storage's
+own clean-up, since another job may be using them.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +27,29 @@ def write_table(
     root: str | None = None,
     partition_by: Sequence[str] | None = None,
 ) -> str:
-    """Write `df` as table `name` under the output root, replacing any earlier copy.
-
-    Overwrite mode swaps the whole folder, so a rerun after a failure starts
-    from a clean table rather than a half-written one.
-    """
-    path = table_location(df.sparkSession, name, root)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write `df` as the newest version of table `name` under the output root; returns the version's folder."""
+    path = f"{table_location(df.sparkSession, name, root)}/version=v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, partitionBy=partition_by)
     return path
 
 
+def saved_version(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """Folder of the newest complete version of a table, or None if there is none yet."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    marks = hadoop.Path(f"{table_location(spark, name, root)}/version=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((status.getPath().getParent().toString() for status in found or []), default=None)
+
+
 def read_written(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name, root))
+    """The newest complete version of a table."""
+    path = saved_version(spark, name, root)
+    if path is None:
+        raise FileNotFoundError(f"table {name} has no complete version in {table_location(spark, name, root)}")
+    return spark.read.parquet(path)
+
+
+def stored(df: DataFrame, name: str, root: str | None = None, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """`df` written as the newest version of a table, and read back from exactly that version."""
+    path = write_table(df, name, root, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
