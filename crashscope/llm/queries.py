@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from crashscope.llm import jaccard, line_rules, mixing, packing, passage_quality, personal_data, secret_scan, sharding, token_files, vector_search
+from crashscope.llm import (
+    jaccard, line_rules, metric_join, mixing, packing, passage_quality, personal_data, secret_scan, sharding, token_files, vector_search, whitening,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +91,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources to target weights takes."""
     return mixing.fair_queue(table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "queued")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the four main directions of variance, scaled to variance 1."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with one label that a cosine of 0.93 or more links."""
+    return metric_join.link_similar_vectors(table(spark, data_dir, "embeddings"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from crashscope.session import ensure_checkpoint_dir
 
@@ -24,6 +24,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def holds_numbers(vector: str) -> Column:
+    """Whether a vector column is neither null nor empty, and all its components are finite numbers."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < F.lit(float("inf"))))
+    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
+
+
 def words(text: str) -> list[str]:
     """The words of a text, in order."""
     for space in "\n\t\r\x0b\x0c":
