@@ -34,6 +34,12 @@ def encode(column: str, codes: dict[str, int]) -> F.Column:
     return mapping[F.col(column)]
 
 
+def model_features(codes: dict[str, int]) -> list[F.Column]:
+    """The 22 model features of an enriched record as doubles; a value without a code is null."""
+    special = {c: F.when(F.col(c), 1.0).when(~F.col(c), 0.0) for c in ROAD_FLAGS} | {"sunrise_sunset": encode("sunrise_sunset", codes)}
+    return [special.get(c, F.col(c).cast("double")).alias(c) for c in FEATURE_COLUMNS]
+
+
 def feature_matrix(enriched: DataFrame, with_key: bool = True) -> tuple[DataFrame, dict[str, int]]:
     """The 22 model features as doubles, label = severity - 1, and a stable row key.
 
@@ -43,16 +49,8 @@ def feature_matrix(enriched: DataFrame, with_key: bool = True) -> tuple[DataFram
     """
     kept = complete_rows(enriched)
     codes = label_codes(kept, "sunrise_sunset")
-    cols = []
-    for c in FEATURE_COLUMNS:
-        if c == "sunrise_sunset":
-            cols.append(encode(c, codes).alias(c))
-        elif c in ROAD_FLAGS:
-            cols.append(F.when(F.col(c), 1.0).otherwise(0.0).alias(c))
-        else:
-            cols.append(F.col(c).cast("double").alias(c))
     key = [F.xxhash64(*[F.col(c) for c in enriched.columns]).alias("row_key")] if with_key else []
-    out = kept.select(*key, *cols, (F.col("severity") - 1).cast("int").alias("label"))
+    out = kept.select(*key, *model_features(codes), (F.col("severity") - 1).cast("int").alias("label"))
     return out, codes
 
 

@@ -141,12 +141,12 @@ def random_forest_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_predictions(split_with_key(spark, data_dir))
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, params: B.BoostParams, bbox: bool) -> str:
+def fingerprint(spark: SparkSession, data_dir: str, params: B.BoostParams | None = None, bbox: bool = False) -> str:
     """Changes with the settings and with the names, sizes and times of the accident table's files."""
     files = spark.read.parquet(table_path(data_dir, "accidents"))
     files = files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     stamp = files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
-    text = f"{stamp}|{params}|{bbox}"
+    text = f"{stamp}|{params or B.BoostParams()}|{bbox}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -157,7 +157,7 @@ def boosted_model(spark: SparkSession, data_dir: str, params: B.BoostParams | No
     Equal inputs give equal trees, so jobs that train side by side may each save theirs, and any will do.
     """
     params = params or B.BoostParams()
-    name = f"boosted_trees_model_{_fingerprint(spark, data_dir, params, bbox)}"
+    name = f"boosted_trees_model_{fingerprint(spark, data_dir, params, bbox)}"
     if saved_version(spark, name):
         return read_written(spark, name)
     split = split if split is not None else split_with_key(spark, data_dir, bbox)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from crashscope.operators import summaries as S
 from crashscope.operators.quantiles import exact_percentiles
+from crashscope.operators.risk import relative_risks
 from crashscope.plans.cleaning import enriched
 from crashscope.plans.reference_sql import enriched_with
-from crashscope.schema import CORRELATION_COLUMNS
+from crashscope.schema import CORRELATION_COLUMNS, ROAD_FLAGS
 
 W = enriched_with()
 
@@ -312,3 +313,20 @@ UNION ALL SELECT 'day_night', sunrise_sunset, NULL, count(*) FROM enriched WHERE
 
 
 COMBINED_SUMMARY_SQL = _combined_sql()
+
+
+RISK_FACTORS = ["hour", "day_of_week", "weather_condition", "sunrise_sunset", *ROAD_FLAGS]
+
+
+def severity_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hours, days, weather, light and road features go with more severe accidents than usual."""
+    return relative_risks(enriched(spark, data_dir), RISK_FACTORS)
+
+
+SEVERITY_RISK_FACTORS_SQL = W + ", overall AS (SELECT avg(is_severe) AS usual FROM enriched)" + " UNION ALL ".join(
+    f"""
+SELECT '{factor}' AS factor, CAST({factor} AS VARCHAR) AS value, count(*) AS accidents, avg(is_severe) AS severe_share,
+       avg(severity) AS mean_severity, avg(is_severe) / nullif(max(usual), 0) AS relative_risk
+FROM enriched, overall WHERE {factor} IS NOT NULL GROUP BY {factor}"""
+    for factor in RISK_FACTORS
+)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from crashscope.operators.boosting import BoostParams
-from crashscope.plans.models import _fingerprint
+from crashscope.plans.models import fingerprint
 from crashscope.streaming.feed import parquet_stream
 
 
@@ -24,7 +24,7 @@ def test_streams_read_a_dataset_folder_or_one_of_its_files(spark, tmp_path):
 def test_replaced_data_needs_a_new_model(spark, tmp_path):
     path = str(tmp_path / "accidents.parquet")
     spark.range(5).write.parquet(path)
-    first = _fingerprint(spark, str(tmp_path), BoostParams(), False)
-    assert first == _fingerprint(spark, str(tmp_path), BoostParams(), False)
+    first = fingerprint(spark, str(tmp_path), BoostParams(), False)
+    assert first == fingerprint(spark, str(tmp_path), BoostParams(), False)
     spark.range(6).write.mode("overwrite").parquet(path)
-    assert first != _fingerprint(spark, str(tmp_path), BoostParams(), False)
+    assert first != fingerprint(spark, str(tmp_path), BoostParams(), False)
