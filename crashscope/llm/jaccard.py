@@ -43,11 +43,17 @@ ID_BITS = 1 << 26
 STAR_LINKS = 2_000_000
 
 
+#: Words whose hashes a worker keeps; it outlives its tasks, so this bounds what it holds between them.
+HASHED_WORDS = 100_000
+
+
 class WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+    """64-bit hashes of words, each computed once while there is room."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(self) < HASHED_WORDS:
+            self[word] = value
         return value
 
 
@@ -59,9 +65,9 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
 
     Letters A-Z count as a-z; words end at ASCII white space. A text of one to four words has one shingle.
     """
-    if len(HASHES) > 1_000_000:
-        HASHES.clear()
-    split = [text.encode("utf-8", "surrogatepass").lower().split() for text in texts]
+    if len(HASHES) >= HASHED_WORDS:
+        HASHES.clear()  # so that words of other documents get their turn
+    split = (text.encode("utf-8", "surrogatepass").lower().split() for text in texts)
     return [_shingles(np.fromiter(map(HASHES.__getitem__, found), np.uint64, len(found))) for found in split]
 
 

@@ -33,10 +33,10 @@ def pack_documents(
 
     def pack_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 36
-        encode, ending = encoder(tokenizer).encode, np.uint32(end_id).astype("<u4").tobytes()
+        words, ending = encoder(tokenizer), np.uint32(end_id).astype("<u4").tobytes()
         ids, texts, held = [], [], 0
         for batch in batches:
-            for doc_id, found in zip(batch["doc_id"].array, encode(batch["text"])):
+            for doc_id, found in zip(batch["doc_id"].array, words.encode(batch["text"])):
                 ids.append(doc_id)
                 texts.append(found + ending)
                 held += len(texts[-1]) // 4
@@ -45,6 +45,7 @@ def pack_documents(
                     first = int(max(out["sequence_id"].max(), out["step_id"].max())) + 1
                     yield out
                     ids, texts, held = [], [], 0
+        words.forget()
         if ids:
             yield lay_out(ids, texts, first, longest, step_tokens)
 

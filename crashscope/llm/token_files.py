@@ -48,6 +48,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int = 2, blo
                 if held >= block_tokens:
                     yield _block(part, number, ids, texts, vocabulary)
                     ids, texts, held, number = [], [], 0, number + 1
+        words.forget()
         if ids:
             yield _block(part, number, ids, texts, vocabulary)
 

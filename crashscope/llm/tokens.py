@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
-
-import numpy as np
 
 #: Text between places where a non-space character meets a following space or line break.
 PIECE = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 #: Marks after a letter start a token of their own.
 CLOSING = ".,;:!?|#$%&*)"
 SPACES_MEET = re.compile(r"\s[ \n]|\x00")
+#: Characters that are split into words at a time.
+SLICE = 2_000_000
+#: A place where any tokenizer starts afresh, so that a very long text can be cut there.
+BORDER = re.compile(r"[A-Za-z0-9.,](?=[ \n])")
 
 
 @lru_cache(maxsize=2)
@@ -29,11 +31,13 @@ class WordEncoder:
     The tokenizers in use never join characters over the border between a non-space character and a
     space or line break, so a text's ids are those of its pieces between such borders. Where a tokenizer
     ignores case and white space, pieces are words with A-Z as a-z. Added tokens such as <|endoftext|>
-    have ids of their own and divide a text before anything else happens to it. `remembered` bounds the
-    pieces kept in memory; beyond it the encoder starts afresh.
+    have ids of their own and divide a text before anything else happens to it.
+
+    `remembered` bounds the pieces kept from one slice of text to the next. They fill two dictionaries in
+    turn: when one is full it becomes the older one, from which only pieces that occur again move on.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
+    def __init__(self, path: str, remembered: int = 200_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
@@ -45,21 +49,39 @@ class WordEncoder:
         self.folds = ids[0] == ids[1]
         self.closing = CLOSING.encode() if self.folds else CLOSING
         self.remembered = remembered
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered pieces. Workers outlive their tasks, so a task calls this when it ends."""
         self.known: dict[str | bytes | int, bytes] = {}
+        self.older: dict[str | bytes | int, bytes] = {}
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers, slice by slice."""
+        held: list[str] = []
+        size = 0
+        for text in texts:
+            if len(text) > 2 * SLICE:
+                yield from self._encode(held)
+                yield b"".join(data for part in _sections(text) for data in self._encode([part]))
+                held, size = [], 0
+                continue
+            held.append(text)
+            size += len(text)
+            if size >= SLICE:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+    def _encode(self, texts: list[str]) -> list[bytes]:
         split = [self._pieces(text) for text in texts]
-        if len(self.known) > self.remembered:
-            self.known.clear()
+        if 2 * len(self.known) > self.remembered:
+            self.known, self.older = {}, self.known
         known = self.known
-        known.update((number, np.uint32(number).astype("<u4").tobytes()) for number in self.added.values())
-        new = {piece for pieces in split for piece in pieces if piece not in known}
-        stems = {piece: stem for piece in new if (stem := piece.rstrip(self.closing)) != piece and stem[-1:].isalpha()}
-        parts = {part for piece, stem in stems.items() for part in (stem, piece[len(stem) :])}
-        self._learn([piece for piece in new | parts if piece not in known and piece not in stems])
-        for piece, stem in stems.items():
-            known[piece] = known[stem] + known[piece[len(stem) :]]
+        new = set().union(*split) - known.keys()
+        for piece in new & self.older.keys():
+            known[piece] = self.older[piece]
+        self._learn(new - known.keys())
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
     def _pieces(self, text: str) -> list[str | bytes | int]:
@@ -76,11 +98,26 @@ class WordEncoder:
             return PIECE.findall(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
-    def _learn(self, pieces: list[str] | list[bytes]) -> None:
-        texts = [piece.decode() for piece in pieces] if self.folds else pieces
-        ids = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        data, start = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes(), 0
-        for piece, found in zip(pieces, ids):
-            end = start + 4 * len(found)
-            self.known[piece] = data[start:end]
-            start = end
+    def _learn(self, new: set[str | bytes | int]) -> None:
+        """Add pieces to `known`. A word before closing marks is encoded once, whatever marks follow it."""
+        known = self.known
+        for number in {piece for piece in new if isinstance(piece, int)}:
+            known[number] = array("I", [number]).tobytes()
+            new.remove(number)
+        stems = {piece: stem for piece in new if (stem := piece.rstrip(self.closing)) != piece and stem[-1:].isalpha()}
+        parts = {part for piece, stem in stems.items() for part in (stem, piece[len(stem) :])}
+        alone = list((new | parts) - known.keys() - stems.keys())
+        texts = [piece.decode() for piece in alone] if self.folds else alone
+        for piece, found in zip(alone, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            known[piece] = array("I", found.ids).tobytes()
+        for piece, stem in stems.items():
+            known[piece] = known[stem] + known[piece[len(stem) :]]
+
+def _sections(text: str) -> Iterator[str]:
+    """A long text in parts of about SLICE characters that can be encoded on their own."""
+    start = 0
+    while start < len(text):
+        border = BORDER.search(text, start + SLICE)
+        end = border.end() if border else len(text)
+        yield text[start:end]
+        start = end

@@ -35,17 +35,31 @@ def plain_ids(path: str, text: str | None) -> list[int]:
 @settings(max_examples=150, deadline=None)
 @given(text=st.lists(st.sampled_from(PARTS), max_size=40).map("".join))
 def test_word_lookup_equals_whole_text_encoding(path, text):
-    found = encoder(path).encode([text, text])
+    found = list(encoder(path).encode([text, text]))
     assert np.frombuffer(found[0], "<u4").tolist() == plain_ids(path, text)[:-1] and found[0] == found[1]
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_added_tokens_keep_their_ids(path):
     text = "end <|endoftext|> next<|endoftext|>"
-    ids = np.frombuffer(encoder(path).encode([text])[0], "<u4").tolist()
+    ids = np.frombuffer(next(encoder(path).encode([text])), "<u4").tolist()
     assert ids == plain_ids(path, text)[:-1] and ids.count(whole_text_tokenizer(path).token_to_id("<|endoftext|>")) == 2
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_memory_stays_bounded_and_long_texts_whole(path):
+    words = [f"word{i} Straße{i % 500}," for i in range(450_000)]
+    text, encode = " ".join(words), encoder(path)
+    found = [*encode.encode([*words[:200_000], text, "end"])]
+    assert len(text) > 8_000_000 and len(found) == 200_002
+    assert len(encode.known) + len(encode.older) < 600_000  # what a slice adds comes on top of the bound
+    assert [np.frombuffer(data, "<u4").tolist() for data in found[:50]] == [plain_ids(path, word)[:-1] for word in words[:50]]
+    parts = [np.frombuffer(data, "<u4") for data in encode.encode([" " * (i > 0) + word for i, word in enumerate(words)])]
+    assert np.array_equal(np.frombuffer(found[-2], "<u4"), np.concatenate(parts))
+    encode.forget()
+    assert not encode.known and not encode.older
+
+
 def test_token_files_round_trip(odd_documents, odd_rows, no_documents):
     found = read_token_files(write_token_files(odd_documents, BYTES, block_tokens=5000)).collect()
     order = sorted(odd_rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
