@@ -33,6 +33,10 @@ COUNTED = 0.3
 BAND = 1.2500001
 #: Shingles in one block of a tile.
 BLOCK_SHINGLES = 250_000
+#: Bytes of text or shingles for each tile in which shingles are counted.
+TILE_BYTES = 32 << 20
+#: Tasks that may share the copies of one text.
+SALTS = 64
 #: Most shingles that the driver lists as common. The list only orders the work; results don't depend on it.
 MOST_COMMON = 50_000
 #: Documents whose shingle counts travel together.
@@ -89,16 +93,20 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     takes part in no link and has no component.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = stored(_rare_counts(texts, lambda batch: shingle_sets(batch["text"].tolist())), "shingle-counts")
+    counted = stored(_rare_counts(texts, "text", lambda batch: shingle_sets(batch["text"].tolist())), "shingle-counts")
     able = _likely_among(texts.where("doc_id is not null"), counted.where("able").select("doc_id"))
-    sets = stored(able.mapInPandas(_sets, "doc_id long, digest binary, n long, shingles binary").where("n > 0"), "shingle-sets")
-    distinct = sets.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    distinct = stored(distinct.select(F.col("id").alias("doc_id"), "n", "shingles"), "distinct-sets")
-    read_sets = lambda batch: [np.frombuffer(x, np.uint64) for x in batch["shingles"]]
-    able = _rare_counts(distinct, read_sets).where("able").select("doc_id")
-    distinct = stored(_likely_among(distinct, able).withColumnRenamed("doc_id", "id"), "linkable-sets")
+    members = able.mapInPandas(_digests, "doc_id long, digest binary").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    members = stored(members, "set-digests")
+    shares = stored(members.groupBy("digest", "salt").agg(F.min("doc_id").alias("first")), "copies")
+    firsts = shares.groupBy("digest").agg(F.min("first").alias("low"))
+    # Only the first of all copies brings its set along; the few others that slip through count as sets of their own.
+    distinct = _likely_among(texts, firsts.select(F.col("low").alias("doc_id"))).mapInPandas(_sets, "doc_id long, n long, shingles binary")
+    distinct = stored(distinct, "distinct-sets")
+    able = stored(_rare_counts(distinct, "shingles", lambda batch: [np.frombuffer(x, np.uint64) for x in batch["shingles"]]).where("able").select("doc_id"), "linkable")
+    distinct = _likely_among(distinct, able).withColumnRenamed("doc_id", "id")
     links = _links(distinct, _families(distinct))
-    copies = sets.join(sets.groupBy("digest").agg(F.min("doc_id").alias("low")), "digest").select(F.col("doc_id").alias("high"), "low")
+    copies = members.join(shares, ["digest", "salt"]).select(F.col("doc_id").alias("high"), F.col("first").alias("low"))
+    copies = copies.union(shares.join(firsts, "digest").select("first", "low"))
     groups = smallest_reached(links.select("high", "low").union(copies.where("high != low")))
     return (
         counted.join(groups.select(F.col("high").alias("doc_id"), "low"), "doc_id", "left")
@@ -106,13 +114,15 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     )
 
 
-def _rare_counts(rows: DataFrame, sets_of: Callable[[pd.DataFrame], list[np.ndarray]]) -> DataFrame:
+def _rare_counts(rows: DataFrame, content: str, sets_of: Callable[[pd.DataFrame], list[np.ndarray]]) -> DataFrame:
     """doc_id, n (shingles) and able: whether the row may have links. `sets_of` gives the sets of a batch of rows.
 
     Shingles travel in arrays, one for each hash tile and group of documents, with their set's size band
-    in the last byte. A tile sends back the owners of those that it has not seen in a similar band.
+    in the last byte. A tile sends back the owners of those that it has not seen in a similar band. There are
+    enough tiles for the size of the column `content`, so that each fits into a task.
     """
-    tiles = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length(content))).first()[0] or 0
+    tiles = max(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TILE_BYTES)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = TaskContext.get().partitionId() << 32
@@ -139,7 +149,9 @@ def _rare_counts(rows: DataFrame, sets_of: Callable[[pd.DataFrame], list[np.ndar
                 at = group % tiles
                 out.at[at, "ids"] = [None if pd.isna(x) else int(x) for x in part["doc_id"].array]
                 out.at[at, "sizes"] = sizes
-                yield out
+                filled = ends > begins
+                filled[at] = True
+                yield out[filled]
                 group += 1
 
     def once(part: pd.DataFrame) -> pd.DataFrame:
@@ -180,11 +192,18 @@ def _likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return met.where(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1).select(rows.columns)
 
 
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = shingle_sets(batch["text"].tolist())
+        rows = pd.DataFrame({"doc_id": batch["doc_id"], "digest": [xxhash.xxh128_digest(x) for x in found]})
+        yield rows[[len(x) > 0 for x in found]]
+
+
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [x.tobytes() for x in shingle_sets(batch["text"].tolist())]
-        digests = [xxhash.xxh128_digest(x) for x in found]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": digests, "n": [len(x) // 8 for x in found], "shingles": found})
+        found = shingle_sets(batch["text"].tolist())
+        rows = pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(x) for x in found], "shingles": [x.tobytes() for x in found]})
+        yield rows[rows["n"] > 0]
 
 
 def _families(distinct: DataFrame) -> DataFrame:

@@ -1,23 +1,27 @@
 """Mix sources to target weights by weighted fair queueing.
 
-Every source spends its share of the word budget along one virtual clock: a document finishes at the
-words its source has queued so far, divided by the source's target. The clock reaches 1 when every
-source has met its target, which is also when the total budget is spent. Only DataFrame functions run.
+The documents of a source queue in shuffled order, again and again. Each has a virtual finish time: the words
+that its source has queued up to its end, divided by the source's target. The mix takes all queues in order of
+finish time and stops when the total budget of words is spent, so every source gets on at its own pace and
+comes out near its target. Only DataFrame functions run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from crashscope.llm.shared import WORD, stored
 
 WEIGHTS = (5, 2, 1)
+#: Finish times are cut into ranges that hold about this many words, so that one task can sort the last range.
+RANGE_WORDS = 10_000_000
 
 
 def fair_queue(
-    documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = 3, ranges: int = 1024, seed: int = 17, carried: Sequence[str] = ()
+    documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = 3, piece: int = 32, ranges: int = 1024, seed: int = 17,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Each document's place in its source's queue and the words that the mix takes of it.
 
@@ -26,10 +30,14 @@ def fair_queue(
     among the others. Columns: doc_id, source, size, source_size, target (the source's), queued (words
     of the source ahead of the document), taken (repeats counted), and those of `documents` named in `carried`.
 
+    A document queues in pieces of at most `piece` words, each with a finish time of its own: a very long one
+    would else hold its whole source back. The budget ends inside a piece, which is cut there.
+
     The queue order is a seeded hash of doc_id, so reruns agree. It is cut into `ranges` hash ranges a
     source, whose totals give each range its start; a source with a third of all rows is spread over
-    as many tasks. The last document that a source gives is cut where its target is met. Null texts
-    have size 0; rows with equal ids stand side by side; an empty table gives an empty result.
+    as many tasks. Finish times are sorted in ranges too: sums over whole ranges show in which one the budget
+    ends, all pieces before it are taken, and only that range needs its exact order. Null texts have size 0;
+    rows with equal ids stand side by side; an empty table gives an empty result.
     """
     sized = stored(
         documents.select(
@@ -46,11 +54,38 @@ def fair_queue(
     queue = sized.join(placed, sized["source"].eqNullSafe(placed["s"]) & (sized["range"] == placed["r"]))
     before = Window.partitionBy("source", "range").orderBy("ticket", "doc_id", "size", *carried).rowsBetween(Window.unboundedPreceding, -1)
     queue = queue.withColumn("queued", F.col("start") + F.coalesce(F.sum("size").over(before), F.lit(0)))
-    taken = sum(
-        (F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - F.col("queued") - n * F.col("source_size"))) for n in range(most_repeats)),
-        F.lit(0),
+    queue = queue.select("doc_id", "source", "size", "source_size", "target", "queued", *carried, F.monotonically_increasing_id().alias("place"))
+    return _until_budget(stored(queue, "mix-queue"), most_repeats, piece, ranges).select(
+        "doc_id", "source", "size", "source_size", "target", "queued", "taken", *carried
     )
-    return queue.select("doc_id", "source", "size", "source_size", "target", "queued", taken.cast("long").alias("taken"), *carried)
+
+
+def _until_budget(queue: DataFrame, most_repeats: int, piece: int, ranges: int) -> DataFrame:
+    """Adds taken: the words of each document whose finish time comes before the budget of all words is spent."""
+    budget = queue.agg(F.sum("size")).first()[0] or 0
+    ranges = max(ranges, budget // RANGE_WORDS)
+    pieces = F.ceil(F.col("size") / piece)
+
+    def at(n: Column) -> Column:
+        begin = (n % pieces) * piece
+        end = F.least(F.col("size"), begin + piece)
+        finish = (F.floor(n / pieces) * F.col("source_size") + F.col("queued") + end) / F.col("target")
+        # Nothing that finishes after twice the time in which all targets are met can come before the end of the budget.
+        return F.struct(F.least(F.floor(finish * ranges), F.lit(2 * ranges)).alias("range"), finish.alias("finish"), n.alias("n"), (end - begin).alias("words"))
+
+    queue = queue.withColumn("pieces", F.when(F.col("size") > 0, F.transform(F.sequence(F.lit(0).cast("long"), most_repeats * pieces - 1), at)))
+    sums = queue.select(F.explode("pieces").alias("p")).groupBy("p.range").agg(F.sum("p.words").alias("words"))
+    so_far = F.sum("words").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("words")
+    last = sums.select("range", so_far.alias("before")).where(F.col("before") < budget).orderBy(F.desc("range")).first()
+    if last is None:
+        return queue.withColumn("taken", F.lit(0).cast("long"))
+    whole = F.aggregate(F.filter("pieces", lambda p: p["range"] < last.range), F.lit(0).cast("long"), lambda total, p: total + p["words"])
+    ending = queue.select("place", "doc_id", F.explode(F.filter("pieces", lambda p: p["range"] == last.range)).alias("p"))
+    order = Window.orderBy("p.finish", "doc_id", "p.n", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = budget - last.before - (F.sum("p.words").over(order) - F.col("p.words"))
+    ending = ending.select("place", F.greatest(F.lit(0), F.least(F.col("p.words"), left)).alias("words")).groupBy("place").agg(F.sum("words").alias("ending"))
+    taken = F.coalesce(whole, F.lit(0)) + F.coalesce("ending", F.lit(0))
+    return queue.join(ending, "place", "left").withColumn("taken", taken.cast("long"))
 
 
 def source_targets(parts: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = 3) -> DataFrame:
@@ -79,10 +114,9 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, mo
     The document at which a source meets its target is kept if at least half of it is taken. Rows are
     numbered, so each is repeated as its own place in the queue says, whatever its id.
     """
-    rows = stored(documents.withColumn("mix_row", F.monotonically_increasing_id()), "mix-rows")
-    queue = fair_queue(rows, weights, most_repeats, carried=["mix_row"]).where("size > 0")
-    copies = queue.withColumn("copies", F.round(F.col("taken") / F.col("size")).cast("int")).where("copies > 0")
-    plan = copies.select("mix_row", *[F.col(c).alias(f"mix_{c}") for c in ("source_size", "target", "queued", "size", "copies")])
-    repeated = rows.join(plan, "mix_row").withColumn("mix_copy", F.explode(F.sequence(F.lit(0), F.col("mix_copies") - 1)))
-    finish = (F.col("mix_copy") * F.col("mix_source_size") + F.col("mix_queued") + F.col("mix_size")) / F.col("mix_target")
-    return repeated.withColumn("mix_finish", finish).orderBy("mix_finish", "doc_id").select(*documents.columns)
+    rows = stored(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "mix-rows")
+    queue = fair_queue(rows.select("row", "document.doc_id", "document.source", "document.text"), weights, most_repeats, carried=["row"]).where("size > 0")
+    plan = queue.withColumn("copies", F.round(F.col("taken") / F.col("size")).cast("int")).where("copies > 0").drop("doc_id", "source", "taken")
+    repeated = rows.join(plan, "row").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    finish = (F.col("copy") * F.col("source_size") + F.col("queued") + F.col("size")) / F.col("target")
+    return repeated.select("document", finish.alias("finish")).orderBy("finish", "document.doc_id").select("document.*")

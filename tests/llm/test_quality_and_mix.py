@@ -89,7 +89,7 @@ def expected_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
 
 def test_source_mix(small_documents, odd_documents, no_documents):
     for table in (small_documents, odd_documents):
-        rows, sizes, taken = fair_queue(table).collect(), Counter(), Counter()
+        rows, sizes, taken = fair_queue(table, piece=1).collect(), Counter(), Counter()
         words = Counter((r.doc_id, len(re.findall(WORD, r.text or ""))) for r in table.collect())
         assert Counter((r.doc_id, r["size"]) for r in rows) == words
         for r in rows:
@@ -100,10 +100,35 @@ def test_source_mix(small_documents, odd_documents, no_documents):
         for r in rows:
             assert r.target == pytest.approx(targets[r.source]) and r.source_size == sizes[r.source]
         assert all(abs(taken[s] - targets[s]) <= 1 for s in sizes)
-        assert sorted(map(str, rows)) == sorted(map(str, fair_queue(table.repartition(5)).collect()))
+        assert sorted(map(str, rows)) == sorted(map(str, fair_queue(table.repartition(5), piece=1).collect()))
     assert fair_queue(no_documents).count() == 0
 
 
+def test_source_mix_equals_a_plain_queue(spark, small_documents):
+    """All pieces of all copies in one list by finish time, taken from the front until the budget is spent."""
+    few = spark.createDataFrame([(i, "word " * n, s) for i, (n, s) in enumerate([(900, "a"), (7, "b"), (0, "b"), (40, None), (1, "c")])], "doc_id long, text string, source string")
+    for table, ranges in ((small_documents, 1024), (small_documents, 3), (few, 16)):
+        rows = fair_queue(table, ranges=ranges).collect()
+        pieces = [
+            ((copy * r.source_size + r.queued + end) / r.target, r.doc_id, copy * r["size"] + end, min(32, end - begin))
+            for r in rows for copy in range(3) for begin in range(0, r["size"], 32) for end in [min(begin + 32, r["size"])]
+        ]
+        left, taken = sum(r["size"] for r in rows), Counter()
+        for _, doc_id, _, words in sorted(pieces):
+            taken[doc_id] += min(words, left)
+            left -= min(words, left)
+        assert {r.doc_id: r.taken for r in rows} == {r.doc_id: taken[r.doc_id] for r in rows}
+        by_source, targets = Counter(), {r.source: r.target for r in rows}
+        for r in rows:
+            by_source[r.source] += r.taken
+        assert all(abs(by_source[s] - targets[s]) <= 32 for s in targets)
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    table = spark.createDataFrame([(i, "one two", "s", i, i, i) for i in range(9)], "doc_id long, text string, source string, row int, copy int, finish int")
+    assert sorted(map(tuple, mixed_documents(table).collect())) == sorted(map(tuple, table.collect()))
+
+
 def test_mixed_documents_follow_the_targets(small_documents):
     mixed = mixed_documents(small_documents)
     assert mixed.columns == small_documents.columns
