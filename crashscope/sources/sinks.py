@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashscope.session import output_root
+from crashscope.session import ensure_checkpoint_dir, output_root
 
 
 def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -53,3 +53,13 @@ def stored(df: DataFrame, name: str, root: str | None = None, partition_by: Sequ
     """`df` written as the newest version of a table, and read back from exactly that version."""
     path = write_table(df, name, root, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def saved_step(df: DataFrame, name: str) -> DataFrame:
+    """An intermediate result of a job, written once to the shared checkpoint folder and read from there.
+
+    Unlike `checkpoint()` it computes its rows only once, and later steps know how large it is.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
