@@ -8,6 +8,8 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+
 #: Text between places where a non-space character meets a following space or line break.
 PIECE = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 #: Marks after a letter start a token of their own.
@@ -15,6 +17,8 @@ CLOSING = ".,;:!?|#$%&*)"
 SPACES_MEET = re.compile(r"\s[ \n]|\x00")
 #: Characters that are split into words at a time.
 SLICE = 2_000_000
+#: Pieces that are encoded in one text.
+TOGETHER = 64
 #: A place where any tokenizer starts afresh, so that a very long text can be cut there.
 BORDER = re.compile(r"[A-Za-z0-9.,](?=[ \n])")
 
@@ -48,6 +52,9 @@ class WordEncoder:
         ids = [found.ids for found in self.tokenizer.encode_batch([" THE\n\tEnd\r\x0b ", "the\x0cend"], add_special_tokens=False)]
         self.folds = ids[0] == ids[1]
         self.closing = CLOSING.encode() if self.folds else CLOSING
+        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # token texts hold one character a byte
+        for token, number in self.tokenizer.get_vocab().items():
+            self.token_bytes[number] = len(token.removesuffix("</w>") if self.folds else token)
         self.remembered = remembered
         self.forget()
 
@@ -107,12 +114,40 @@ class WordEncoder:
         stems = {piece: stem for piece in new if (stem := piece.rstrip(self.closing)) != piece and stem[-1:].isalpha()}
         parts = {part for piece, stem in stems.items() for part in (stem, piece[len(stem) :])}
         alone = list((new | parts) - known.keys() - stems.keys())
-        texts = [piece.decode() for piece in alone] if self.folds else alone
-        for piece, found in zip(alone, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            known[piece] = array("I", found.ids).tobytes()
+        together = alone if self.folds else [piece for piece in alone if piece[:1] in " \n" and not piece[-1:].isspace()]
+        self._learn_alone(self._learn_together(together) + ([] if self.folds else list(set(alone).difference(together))))
         for piece, stem in stems.items():
             known[piece] = known[stem] + known[piece[len(stem) :]]
 
+    def _learn_together(self, pieces: list[str] | list[bytes]) -> list[str | bytes]:
+        """Encode many pieces as one text, since each text costs more than a word, and add each one's ids.
+
+        The bytes that tokens stand for show where a piece ends. Returns the pieces of texts where that
+        doesn't come out even, as when the tokenizer composes accents.
+        """
+        groups = [pieces[i : i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
+        texts = [b" ".join(group).decode() if self.folds else "".join(group) for group in groups]
+        left = []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.cumsum(self.token_bytes[ids])
+            borders = np.cumsum([len(piece if self.folds else piece.encode()) for piece in group])
+            last = np.searchsorted(ends, borders)
+            if len(ids) and ends[-1] == borders[-1] and (ends[last] == borders).all():
+                data, start = ids.tobytes(), 0
+                for piece, end in zip(group, (4 * last + 4).tolist()):
+                    self.known[piece] = data[start:end]
+                    start = end
+            else:
+                left += group
+        return left
+
+    def _learn_alone(self, pieces: list[str | bytes]) -> None:
+        texts = [piece.decode() for piece in pieces] if self.folds else pieces
+        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.known[piece] = array("I", found.ids).tobytes()
+
+
 def _sections(text: str) -> Iterator[str]:
     """A long text in parts of about SLICE characters that can be encoded on their own."""
     start = 0
