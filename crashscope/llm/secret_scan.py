@@ -33,10 +33,11 @@ STRING = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')"""
 TYPE = r"(?:&(?:'\w++[ \t]++)?)?[A-Za-z_][\w.]*+(?:\[(?:[^\[\]=\n]++|\[[^\[\]=\n]*+\])*+\]|<(?:[^<>=\n]++|<[^<>=\n]*+>)*+>)?+\??+"
 #: Letters before a string that say how to read it, as in b"..." or rf"...".
 PREFIX = r"""(?:(?:u8|[A-Za-z]{1,2}|[@$]{1,2})(?=["']))?+"""
-#: A name, perhaps its type, an assignment sign, and a value: strings joined by +, or a bare word.
+#: A name, perhaps its type, an assignment sign, and a value: strings joined by +, or a bare word that
+#: isn't called or indexed.
 ASSIGNMENT = re.compile(
     rf"""(?<![\w.\-])(?P<name>[A-Za-z_][\w.\-]*+)["'\]]*+[ \t]*+(?::[ \t]*+(?P<type>{TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*+)[ \t]*+(?==(?![=>])))?+"""
-    rf"""(?::=|=>|=(?!=)|:(?!:))[ \t]*+{PREFIX}(?P<value>{STRING}(?:[ \t]*+\+[ \t]*+{PREFIX}{STRING})*+|[^\s"',;()\[\]{{}}]++)"""
+    rf"""(?::=|=>|=(?!=)|:(?!:))[ \t]*+{PREFIX}(?P<value>{STRING}(?:[ \t]*+\+[ \t]*+{PREFIX}{STRING})*+|[^\s"',;()\[\]{{}}]++(?![(\[]))"""
 )
 PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
