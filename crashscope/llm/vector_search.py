@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 NONE = np.iinfo(np.int64).max
+#: The greatest double below a long's limit; larger components and scores count as this.
+LIMIT = float(2**63 - 1024)
 
 
 def top_inner_products(
@@ -22,6 +24,7 @@ def top_inner_products(
     `is_query` is an SQL condition on vec_id. Columns: query_id, rank (from 1), vec_id, score; ties go to
     the smaller vec_id. Vectors that are null, or hold null or non-finite components, take no part; a
     repeated vec_id counts once, with its smallest vector; vectors of other lengths are not compared.
+    Components and scores beyond a long's limits count as the limit.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -37,10 +40,10 @@ def top_inner_products(
     pairs = candidates.unionByName(queries).groupBy("dim", "tile", "query_tile")
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
-        grid = np.floor(scale * np.stack(part["embedding"].to_numpy()))
+        grid = np.clip(np.floor(scale * np.stack(part["embedding"].to_numpy())), -LIMIT, LIMIT)
         ids, asks = part["vec_id"].to_numpy(), part["asks"].to_numpy()
         scores, found = best_in_blocks(grid[asks], ids[asks], grid[~asks], ids[~asks], k, block)
-        out = pd.DataFrame({"query_id": np.repeat(ids[asks], k), "vec_id": found.ravel(), "score": scores.ravel()})
+        out = pd.DataFrame({"query_id": np.repeat(ids[asks], k), "vec_id": found.ravel(), "score": np.clip(scores.ravel(), -LIMIT, LIMIT)})
         return out[out["vec_id"] != NONE].astype("int64")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

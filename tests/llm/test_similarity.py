@@ -91,6 +91,12 @@ def test_vector_search_equals_brute_force(spark):
     assert top_inner_products(table.limit(0), "vec_id % 50 = 0").count() == 0
 
 
+def test_vector_search_with_very_large_components(spark):
+    table = spark.createDataFrame([(0, [1e300, 1.0]), (1, [1e300, 0.0]), (2, [-1e300, 2.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    found = [(r.rank, r.vec_id) for r in top_inner_products(table, "vec_id = 0").orderBy("rank").collect()]
+    assert found == [(1, 1), (2, 3), (3, 2)]
+
+
 def test_likely_ids_lose_none_and_let_few_others_pass(spark):
     rows = spark.range(-5000, 5000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     wanted = rows.where("doc_id % 7 = 0").select("doc_id")
