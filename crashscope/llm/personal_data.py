@@ -111,12 +111,12 @@ def _search(documents: DataFrame, kept: list[str], least_score: float = 0.9) ->
 
 
 def redact(documents: DataFrame) -> DataFrame:
-    """`documents` with every span of personal data replaced by its kind in angle brackets; n_chars follows.
+    """`documents` with every span of personal data replaced by its kind in angle brackets; n_chars follows, if there.
 
     Spans that overlap are replaced together, under the first one's kind. Null texts stay null. Rows keep
     their own spans, whatever their ids.
     """
-    found = _search(documents, documents.columns)
+    found = _search(documents.select(F.struct("*").alias("row"), "text"), ["row", "text"])
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
 
     def replace(state: Column, s: Column) -> Column:
@@ -127,8 +127,9 @@ def redact(documents: DataFrame) -> DataFrame:
 
     clean = F.aggregate("found_spans", start, replace, lambda s: F.concat(s["done"], F.substring(F.col("text"), (s["at"] + 1).cast("int"), F.length("text"))))
     text = F.when(F.size("found_spans") > 0, clean).otherwise(F.col("text"))
-    out = found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(documents.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    types = {field.name: field.dataType for field in documents.schema}
+    return found.select("row", text.alias("text")).select(*[new[c].cast(types[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def _proposed(text: Column, number: int, kind: Kind) -> Column:
