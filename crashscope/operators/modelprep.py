@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashscope.operators.sampling import seeded_hash, smallest_by_hash
+from crashscope.operators.sampling import seeded_hash, smallest_limits
 from crashscope.schema import FEATURE_COLUMNS, ROAD_FLAGS
 
 
@@ -74,16 +74,16 @@ def stratified_split(matrix: DataFrame, seed: int = 42, test_share: float = 0.2,
 
     Within a class the test rows are those with the smallest seeded hash of
     the row key, found by the distributed rank search, so the split repeats
-    on any partitioning and no class is gathered into one task.
+    on any partitioning, no class is gathered into one task, and no row moves.
     """
     sizes = {r[label]: r["n"] for r in matrix.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = split_quotas(sizes, test_share)
-    scored = matrix.withColumn("_u", seeded_hash(seed, F.col(key)))
-    test_keys = smallest_by_hash(scored.select(key, label, "_u"), 0, "_u", key, group=label, quotas=quotas)
-    marked = scored.join(test_keys.select(key).withColumn("_test", F.lit(True)), key, "left")
-    return marked.select(
-        *matrix.columns, F.when(F.col("_test"), "test").otherwise("train").alias("split")
-    )
+    u = seeded_hash(seed, F.col(key))
+    limits = smallest_limits(matrix.select(key, label, u.alias("_u")), "_u", key, label, quotas)
+    test = F.lit(False)
+    for value, (cut, last) in limits.items():
+        test = test | ((F.col(label) == value) & ((u < cut) | ((u == cut) & (F.col(key) <= last))))
+    return matrix.select(*matrix.columns, F.when(test, "test").otherwise("train").alias("split"))
 
 
 def scaling_stats(df: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> list[tuple]:

@@ -60,6 +60,25 @@ def smallest_by_hash(df: DataFrame, n: int, u: str, key: str, group: str | None
     return below.select(*cols).unionByName(ties.select(*cols))
 
 
+def smallest_limits(df: DataFrame, u: str, key: str, group: str, quotas: dict) -> dict:
+    """The (value of `u`, key) up to which each group holds as many rows as its quota, in order of both.
+
+    Rows can then be chosen where they are, without a join. `key` must be unique, so that only the few
+    keys that share one hash ever meet at a limit. Groups without a quota are left out.
+    """
+    wanted = {}
+    for r in df.groupBy(group).agg(F.count("*").alias("n"), F.min(u).alias("lo"), F.max(u).alias("hi")).collect():
+        if quota := min(quotas.get(r[group], 0), r["n"]):
+            wanted[r[group]] = (r["n"], r["lo"], r["hi"], [quota - 1])
+    if not wanted:
+        return {}
+    cuts = {g: value for (g, _), value in values_at_ranks(df.select(group, u), group, u, wanted).items()}
+    below = [F.count_if((F.col(group) == g) & (F.col(u) < cut)) for g, cut in cuts.items()]
+    at = [F.sort_array(F.collect_list(F.when((F.col(group) == g) & (F.col(u) == cut), F.col(key)))) for g, cut in cuts.items()]
+    found = df.agg(*below, *at).first()
+    return {g: (cut, found[len(cuts) + i][wanted[g][3][0] - found[i]]) for i, (g, cut) in enumerate(cuts.items())}
+
+
 def seeded_sample(df: DataFrame, n: int, seed: int, key: str = "id") -> DataFrame:
     """Exactly min(n, rows) rows, each row equally likely, repeatable for a seed.
 
