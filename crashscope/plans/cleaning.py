@@ -23,6 +23,7 @@ from crashscope.operators import clean as C
 from crashscope.operators.features import enrich
 from crashscope.operators.profile import describe, missing_profile, shape_schema
 from crashscope.operators.quantiles import column_medians
+from crashscope.operators.station_weather import WEATHER_COLUMNS, fill_from_station
 from crashscope.plans.reference_sql import (
     CLEANED_TABLE_SQL,
     ENRICHED_TABLE_SQL,
@@ -185,6 +186,12 @@ def _mode_sql() -> str:
 MODE_IMPUTE_SQL = _mode_sql()
 
 
+def station_weather_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather values of each accident, with gaps filled from the nearest observation at its weather station."""
+    records = read_accidents(spark, data_dir).select("id", "airport_code", "weather_timestamp", *WEATHER_COLUMNS)
+    return fill_from_station(C.parse_times(records.dropDuplicates(["id"])))
+
+
 def bounding_box_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.bounding_box(read_accidents(spark, data_dir).select("id", "start_lat", "start_lng"))
 
@@ -332,3 +339,18 @@ DROP_UNUSED_COLUMNS_SQL = "SELECT " + ", ".join(
                                              "airport_code", "zipcode", "country")
 ) + " FROM accidents"
 
+
+
+def _nearest_at_station(column: str) -> str:
+    gap = "abs(date_diff('microsecond', a.at, b.at))"
+    return f"""(SELECT b.{column} FROM r b WHERE b.airport_code = a.airport_code AND b.{column} IS NOT NULL AND {gap} <= 10800000000
+        ORDER BY {gap}, b.at, b.id LIMIT 1) AS near_{column}"""
+
+
+STATION_WEATHER_FILL_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (id) id, airport_code, {parse_time_sql('weather_timestamp')} AS at, wind_direction, weather_condition,
+                  {', '.join(f'CASE WHEN NOT isnan({c}) THEN {c} END AS {c}' for c in WEATHER_COLUMNS[:5])} FROM accidents),
+n AS (SELECT a.*, {', '.join(map(_nearest_at_station, WEATHER_COLUMNS))} FROM r a)
+SELECT id, {', '.join(f'coalesce({c}, near_{c}) AS {c}' for c in WEATHER_COLUMNS)},
+       CAST({' + '.join(f'CAST({c} IS NULL AND near_{c} IS NOT NULL AS INTEGER)' for c in WEATHER_COLUMNS)} AS INTEGER) AS filled FROM n
+"""
