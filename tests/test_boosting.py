@@ -49,3 +49,14 @@ def test_share_rounds_half_to_even_and_times_end_the_text(spark):
     assert {r.severity: r.share for r in shares(table, "severity", True, 2, "share").collect()}[1] == 13.62
     times = spark.createDataFrame([("2020-01-02 03:04:05\n",), ("2020-01-02 03:04:05",)], "t string")
     assert [r[0] is None for r in times.select(lenient_timestamp("t")).collect()] == [True, False]
+
+
+def test_siblings_share_one_pass_and_alike_features_tie(monkeypatch):
+    x, y = made_up_rows()
+    counted, sums = [], B._Bins.sums
+    monkeypatch.setattr(B._Bins, "sums", lambda bins, rows, *rest: counted.append(len(rows)) or sums(bins, rows, *rest))
+    params = B.BoostParams(rounds=5, subsample=1.0, colsample=1.0)
+    once = B.fit_trees(x, y, ["level", "hour", "rare_flag"], params)
+    assert sum(counted) <= 15 * len(y) * (1 + (params.max_depth - 1) / 2)
+    twice = B.fit_trees(np.column_stack([x, x]), y, ["level", "hour", "rare_flag", "a", "b", "c"], params)
+    assert once.equals(twice)
