@@ -51,7 +51,8 @@ def follow_on_accidents(records: DataFrame, reach_km: float = 1.5, most_latitude
     )
     later = placed.withColumn("level", F.explode(F.array(*[F.lit(n) for n in range(LEVELS)]))).withColumn("bin", F.floor(F.col("from") / length))
     distance = haversine_km(F.col("a_lat"), F.col("a_lng"), F.col("start_lat"), F.col("start_lng"), EARTH_RADIUS_KM)
-    met = first.join(later, ["level", "bin", "row", "column"]).where("a_start < start_time and start_time <= a_end")
+    # The table's size says little about its spans, which come many times over here: copying them to every task could take all memory.
+    met = first.hint("merge").join(later, ["level", "bin", "row", "column"]).where("a_start < start_time and start_time <= a_end")
     met = met.select("id", "a_id", F.timestamp_diff("MICROSECOND", "a_start", "start_time").alias("after"), distance.alias("km")).where(F.col("km") <= reach_km)
     nearest = F.min_by(F.struct("a_id", "after", "km"), F.struct("after", "a_id")).alias("a")
     return met.groupBy("id").agg(F.count("*").alias("primaries"), nearest).select(

@@ -42,3 +42,10 @@ def test_equals_all_pairs(spark):
     assert found.keys() == want.keys() and len(want) > 300
     for i, (primaries, first, minutes, distance) in want.items():
         assert found[i][:2] == (primaries, first) and math.isclose(found[i][2], minutes) and math.isclose(found[i][3], distance, abs_tol=1e-9)
+
+
+def test_spans_are_not_copied_to_every_task(spark):
+    begin = "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, cast(id as int)"
+    table = spark.range(9).selectExpr("cast(id as string) as id", "1.0d as start_lat", "1.0d as start_lng", f"{begin}) as start_time", f"{begin} + 5) as end_time")
+    plan = follow_on_accidents(table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
