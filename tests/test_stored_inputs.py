@@ -28,3 +28,14 @@ def test_replaced_data_needs_a_new_model(spark, tmp_path):
     assert first == fingerprint(spark, str(tmp_path), BoostParams(), False)
     spark.range(6).write.mode("overwrite").parquet(path)
     assert first != fingerprint(spark, str(tmp_path), BoostParams(), False)
+
+
+def test_model_rows_are_cleaned_once(spark):
+    from crashscope.operators.modelprep import feature_matrix
+    from crashscope.schema import FEATURE_COLUMNS, ROAD_FLAGS
+
+    kinds = {c: "true" for c in ROAD_FLAGS} | {"sunrise_sunset": "'Day'"}
+    records = spark.range(20).selectExpr("cast(id % 4 + 1 as int) as severity", *[f"{kinds.get(c, 'cast(id % 10 as double)')} as {c}" for c in FEATURE_COLUMNS])
+    matrix, codes = feature_matrix(records.distinct())
+    assert codes == {"Day": 0} and matrix.count() == 20
+    assert "Aggregate" not in matrix._jdf.queryExecution().optimizedPlan().toString()
