@@ -27,6 +27,9 @@ from crashscope.functions.columns import lenient_timestamp, nan_to_null
 from crashscope.schema import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA, DOUBLE_COLUMNS, TIME_TEXT_COLUMNS
 from crashscope.sources import merge
 
+#: Size of the files that one batch takes, unless their number is given.
+BATCH_BYTES = 64 << 30
+
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
@@ -76,15 +79,20 @@ def _source(spark: SparkSession, source: str, schema) -> tuple[str, str | None]:
     return source, None
 
 
-def parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """New files as a stream, in batches of BATCH_BYTES or of `files_per_batch` files.
+
+    Every batch is compared with all earlier ones, so a backlog of many files is best taken in few batches.
+    """
     folder, name = _source(spark, source, schema)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if name:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
 
 
-def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The accident feed read as a stream of Parquet files (a folder, or one file)."""
     return parquet_stream(spark, source_dir, ACCIDENT_SCHEMA, files_per_batch)
 
@@ -113,7 +121,7 @@ def dedupe_handler(records_path: str) -> Callable[[DataFrame, int], None]:
 
 
 def ingest_dedupe(spark: SparkSession, source_dir: str, records_path: str, checkpoint: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the feed into a typed record table with one row per id; returns the table."""
     run_stream(feed_stream(spark, source_dir, files_per_batch), dedupe_handler(records_path), checkpoint)
     return spark.read.parquet(records_path).select(*ACCIDENT_COLUMNS)
@@ -153,7 +161,7 @@ def hourly_window_keys(df: DataFrame) -> DataFrame:
 
 
 def stream_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, kind: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """Maintain per-key counts of distinct ids from the feed; `kind` is 'daily_state' or 'hourly_window'."""
     if kind == "daily_state":
         keys, names, measures = daily_state_keys, ["state", "day"], "accidents"
@@ -169,7 +177,7 @@ UPDATE_SCHEMA = "update_id bigint, action string, revised_at timestamp_ntz, " +
 )
 
 
-def updates_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def updates_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return parquet_stream(spark, source_dir, UPDATE_SCHEMA, files_per_batch)
 
 
@@ -188,7 +196,7 @@ def merge_handler(base: DataFrame, log_path: str, merged_path: str) -> Callable[
 
 
 def stream_merge(spark: SparkSession, base: DataFrame, source_dir: str, out_dir: str, checkpoint: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Apply corrections as they arrive; the merged table after each batch equals the batch merge of everything seen."""
     handler = merge_handler(base, f"{out_dir}/log", f"{out_dir}/merged")
     run_stream(updates_stream(spark, source_dir, files_per_batch), handler, checkpoint)

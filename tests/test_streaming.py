@@ -54,3 +54,12 @@ def test_update_stream_equals_batch_merge(spark, data_dir):
     want = merge.apply_updates(base, updates)
     cols = ["id", "severity", "state", "start_time"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)
+
+
+def test_backlog_of_many_files_is_one_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(work, "src")
+    spark.range(60).selectExpr("cast(id % 40 as string) as id", "'TX' as state", "'2020-01-02 03:04:05' as start_time").repartition(6).write.parquet(src)
+    got = feed.stream_counts(spark, src, os.path.join(work, "out"), os.path.join(work, "ckpt"), "daily_state")
+    assert [r["accidents"] for r in got.collect()] == [40]
+    assert [name for name in os.listdir(os.path.join(work, "ckpt", "commits")) if name.isdigit()] == ["0"]
