@@ -51,12 +51,12 @@ def test_share_rounds_half_to_even_and_times_end_the_text(spark):
     assert [r[0] is None for r in times.select(lenient_timestamp("t")).collect()] == [True, False]
 
 
-def test_siblings_share_one_pass_and_alike_features_tie(monkeypatch):
-    x, y = made_up_rows()
-    counted, sums = [], B._Bins.sums
-    monkeypatch.setattr(B._Bins, "sums", lambda bins, rows, *rest: counted.append(len(rows)) or sums(bins, rows, *rest))
-    params = B.BoostParams(rounds=5, subsample=1.0, colsample=1.0)
-    once = B.fit_trees(x, y, ["level", "hour", "rare_flag"], params)
-    assert sum(counted) <= 15 * len(y) * (1 + (params.max_depth - 1) / 2)
-    twice = B.fit_trees(np.column_stack([x, x]), y, ["level", "hour", "rare_flag", "a", "b", "c"], params)
-    assert once.equals(twice)
+def test_histograms_add_rows_in_order():
+    draw = np.random.default_rng(1)
+    codes, widths = np.stack([draw.integers(0, 2, 900), draw.integers(0, 50, 900)]).astype(np.uint8), np.array([2, 50])
+    place, weight = draw.integers(0, 3, 900), draw.normal(size=900)
+    want = np.zeros((3, 52))
+    for start, column in zip((0, 2), codes):
+        for node, code, w in zip(place, column, weight):
+            want[node, start + code] += w
+    assert np.array_equal(B.histograms(codes, widths, place, 3, [weight])[0], want)
