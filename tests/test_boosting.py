@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from crashscope.operators import boosting as B
 from crashscope.sources.csv_drop import split_csv_line
@@ -60,3 +61,14 @@ def test_histograms_add_rows_in_order():
         for node, code, w in zip(place, column, weight):
             want[node, start + code] += w
     assert np.array_equal(B.histograms(codes, widths, place, 3, [weight])[0], want)
+
+
+def test_classes_grown_side_by_side_equal_one_after_another():
+    x, y = made_up_rows()
+    names, params = ["level", "hour", "rare_flag"], B.BoostParams(rounds=4)
+    fit, tables = B._Fit(B._Bins(x, params.max_bins), np.eye(3)[y], np.zeros((len(y), 3)), names, params), []
+    for turn in range(4):
+        grown = [fit.grow(turn, k) for k in range(3)]
+        tables += [table for table, _ in grown]
+        fit.margin += np.column_stack([added for _, added in grown])
+    assert B.fit_trees(x, y, names, params).equals(pd.concat(tables, ignore_index=True))
