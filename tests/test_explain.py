@@ -73,6 +73,15 @@ def test_attributions_against_background_rows_equal_brute_force():
     assert abs(base[0] - B.margins(model, background)[:, 0].mean()) < 1e-12
 
 
+def test_attributions_add_up_for_missing_and_infinite_values():
+    model = _small_model()
+    x = np.array(list(itertools.product((np.nan, np.inf, -np.inf, 1.0), repeat=3)))
+    background = np.array([[0.0, 1.0, 0.0], [np.inf, np.nan, 0.0], [1.0, 2.0, 0.0]])
+    for trees in (X.prepared(model), X.prepared_against(model, background)):
+        phi, base = X.path_shap(x, model, trees)
+        assert np.allclose(base + phi.sum(axis=2), B.margins(model, x), rtol=0, atol=1e-12)
+
+
 def test_importance_and_value_bands(spark):
     rows = [
         (key, k, feature, value, sign * (k + 1) * weight)
